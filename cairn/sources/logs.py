@@ -37,7 +37,7 @@ def parse_listen_lines(lines: DataFrame) -> DataFrame:
     and three unsigned counters below 2^63.
     """
     fields = space_fields(strip_line_end(F.col("line")))
-    counters = [unsigned_bigint(fields[i]) for i in (2, 3, 4)]
+    counters = [unsigned_bigint(F.get(fields, i)) for i in (2, 3, 4)]
     reason = first_failure(
         (strip_line_end(F.col("line")) == "", "empty line"),
         (F.size(fields) != 5, "expected 5 space-separated fields"),
@@ -49,8 +49,8 @@ def parse_listen_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         "file_name", "line_no", "line",
         reason.alias("reason"),
-        fields[0].alias("user_id"),
-        fields[1].alias("track_id"),
+        F.get(fields, 0).alias("user_id"),
+        F.get(fields, 1).alias("track_id"),
         counters[0].alias("local_plays"),
         counters[1].alias("radio_plays"),
         counters[2].alias("skips"),
@@ -64,7 +64,7 @@ def parse_search_lines(lines: DataFrame) -> DataFrame:
     and with repeats, so '+' alone gives an empty list.
     """
     fields = space_fields(strip_line_end(F.col("line")))
-    ts = minute_timestamp(fields[0])
+    ts = minute_timestamp(F.get(fields, 0))
     reason = first_failure(
         (strip_line_end(F.col("line")) == "", "empty line"),
         (F.size(fields) != 3, "expected 3 space-separated fields"),
@@ -75,16 +75,16 @@ def parse_search_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line",
         reason.alias("reason"),
         ts.alias("ts"),
-        fields[1].alias("ip"),
-        F.array_remove(F.split(fields[2], "[+]", -1), "").alias("keywords"),
+        F.get(fields, 1).alias("ip"),
+        F.array_remove(F.split(F.get(fields, 2), "[+]", -1), "").alias("keywords"),
     )
 
 
 def parse_purchase_lines(lines: DataFrame) -> DataFrame:
     """Parse shop till lines ``dd_MM_yyyy_HH_mm store price product category``; one line is one sale."""
     fields = space_fields(strip_line_end(F.col("line")))
-    ts = minute_timestamp(fields[0])
-    price = unsigned_bigint(fields[2])
+    ts = minute_timestamp(F.get(fields, 0))
+    price = unsigned_bigint(F.get(fields, 2))
     reason = first_failure(
         (strip_line_end(F.col("line")) == "", "empty line"),
         (F.size(fields) != 5, "expected 5 space-separated fields"),
@@ -96,10 +96,10 @@ def parse_purchase_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line",
         reason.alias("reason"),
         ts.alias("ts"),
-        fields[1].alias("store"),
+        F.get(fields, 1).alias("store"),
         price.alias("price"),
-        fields[3].alias("product"),
-        fields[4].alias("category"),
+        F.get(fields, 3).alias("product"),
+        F.get(fields, 4).alias("category"),
     )
 
 
@@ -110,7 +110,7 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
     decimal number. ``inside`` flags points strictly inside the unit circle.
     """
     fields = space_fields(F.col("line"))
-    x, y = finite_double(fields[0]), finite_double(fields[1])
+    x, y = finite_double(F.get(fields, 0)), finite_double(F.get(fields, 1))
     reason = first_failure(
         (F.col("line") == "", "empty line"),
         (F.size(fields) != 2, "expected 2 space-separated fields"),
