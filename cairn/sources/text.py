@@ -31,9 +31,10 @@ def write_keyed_text(df: DataFrame, key: str, values: list[str], path: str, *,
     return path
 
 
-def read_text_numbered(spark: SparkSession, path: str) -> DataFrame:
+def read_text_numbered(spark: SparkSession, path: str, per_folder: bool = False) -> DataFrame:
     """Read a text folder as ``(file_path, line_no, value)`` with ``line_no`` the 1-based position
-    in the whole folder, files taken in name order.
+    in the whole output, files taken in name order. With ``per_folder``, numbering restarts in
+    every sub-folder (such as the ``key=value`` folders of a partitioned write).
 
     Rows of one file split are consecutive in their partition, so the position
     inside a split is its generated id minus the split's smallest id. Adding the
@@ -41,16 +42,18 @@ def read_text_numbered(spark: SparkSession, path: str) -> DataFrame:
     global position without moving the lines themselves.
     """
     raw = spark.read.text(path).select(
-        "value",
+        "*",
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("__id"),
     )
     blocks = raw.groupBy("file_path", "block_start").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    earlier = Window.orderBy("file_path", "block_start").rowsBetween(Window.unboundedPreceding, -1)
+    group = [F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1)] if per_folder else []
+    earlier = Window.partitionBy(*group).orderBy("file_path", "block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("__offset", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
     numbered = raw.join(blocks, ["file_path", "block_start"])
     return numbered.select(
+        *[c for c in raw.columns if c not in ("value", "file_path", "block_start", "__id")],
         "file_path",
         (F.col("__offset") + F.col("__id") - F.col("__first") + 1).cast("bigint").alias("line_no"),
         "value",
