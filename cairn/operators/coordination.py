@@ -30,9 +30,13 @@ def deliveries(events: DataFrame) -> DataFrame:
     A hot topic would put all of its messages in one task of a plain join, so
     messages of hot topics are salted over several tasks (see ``skew_join``).
     """
-    msgs = messages(events).where(F.col("topic").isNotNull())
-    joined = skew_join(msgs, subscriptions(events), "topic", condition=F.col("s.sub_seq") < F.col("b.seq"),
-                       salt_from="seq")
+    return deliver(messages(events), subscriptions(events))
+
+
+def deliver(msgs: DataFrame, subs: DataFrame) -> DataFrame:
+    """Join messages to subscriptions ``(topic, subscriber, sub_seq)`` made before each message."""
+    msgs = msgs.where(F.col("topic").isNotNull())
+    joined = skew_join(msgs, subs, "topic", condition=F.col("s.sub_seq") < F.col("b.seq"), salt_from="seq")
     return joined.select(F.col("s.subscriber").alias("subscriber"), F.col("b.topic").alias("topic"),
                          F.col("b.seq").alias("seq"), F.col("b.payload").alias("payload"))
 
