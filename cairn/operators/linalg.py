@@ -8,7 +8,8 @@ is the matrix id without its last letter, and the letter names the member
 
 All arithmetic is on 64-bit integers; with ANSI mode on, an overflow raises
 instead of wrapping. Shapes travel as small per-matrix tables, so checks are
-joins, never driver-side loops.
+joins, never driver-side loops; adaptive execution broadcasts those tables
+once their measured size is below the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.joins import broadcast_if_small
-
 log = logging.getLogger(__name__)
 
 INTEGER_TOKEN = r"^-?[0-9]+$"
@@ -132,8 +131,7 @@ def _paired_rows(rows: DataFrame, pair_ids: DataFrame, how: str = "inner") -> Da
     """Rows of both sides of each pair, matched on ``i``."""
     left = rows.select(F.col("matrix_id").alias("left_id"), "i", F.col("vec").alias("lvec"))
     right = rows.select(F.col("matrix_id").alias("right_id"), "i", F.col("vec").alias("rvec"))
-    pairs = broadcast_if_small(pair_ids)
-    return left.join(pairs, "left_id").join(right, ["right_id", "i"], how)
+    return left.join(pair_ids, "left_id").join(right, ["right_id", "i"], how)
 
 
 def equals(rows: DataFrame, pair_ids: DataFrame) -> DataFrame:
@@ -207,7 +205,7 @@ def multiply(rows: DataFrame, pair_ids: DataFrame) -> DataFrame:
     cells = to_cells(rows)
     a = cells.select(F.col("matrix_id").alias("left_id"), "i", F.col("j").alias("t"), F.col("v").alias("av"))
     b = cells.select(F.col("matrix_id").alias("right_id"), F.col("i").alias("t"), "j", F.col("v").alias("bv"))
-    joined = a.join(broadcast_if_small(ok), "left_id").join(b, ["right_id", "t"])
+    joined = a.join(ok, "left_id").join(b, ["right_id", "t"])
     return joined.groupBy("left_id", "right_id", "i", "j").agg(
         F.sum(F.col("av") * F.col("bv")).cast("bigint").alias("v"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators import listening as ops
 from cairn.sources import logs, text
+from cairn.sources.storage import list_names, unescape_path_name
 from cairn.session import read_table, scratch_path
 
 
@@ -90,12 +91,20 @@ def apply_counter_batches(spark: SparkSession, batches: list[DataFrame], table_r
 
 
 def upsert_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One batch per listen file, in ascending file name order, starting from an empty table."""
-    lines = read_table(spark, data_dir, "listen_lines")
-    files = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
-    all_listens = logs.read_listens(lines)
-    batches = [all_listens.where(F.col("file_name") == f) for f in files]
-    return apply_counter_batches(spark, batches, scratch_path(spark, "counters"))
+    """One batch per listen file, in ascending file name order, starting from an empty table.
+
+    Each file's lines are first merged per pair in one pass over the log and
+    stored partitioned by file, so every step reads only its own file's
+    partition and the previous snapshot.
+    """
+    root = scratch_path(spark, "counters")
+    per_file = (logs.read_listens(read_table(spark, data_dir, "listen_lines"))
+                .groupBy("file_name", *ops.KEYS).agg(*[F.sum(c).alias(c) for c in ops.COUNTERS]))
+    per_file.write.partitionBy("file_name").parquet(f"{root}/per-file")
+    files = sorted(n.split("=", 1)[1] for n in list_names(spark, f"{root}/per-file") if n.startswith("file_name="))
+    deltas = spark.read.parquet(f"{root}/per-file")
+    batches = [deltas.where(F.col("file_name") == unescape_path_name(f)).drop("file_name") for f in files]
+    return apply_counter_batches(spark, batches, f"{root}/table")
 
 
 def load_counters_once(spark: SparkSession, data_dir: str) -> DataFrame:

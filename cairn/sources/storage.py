@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -22,3 +24,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def unescape_path_name(name: str) -> str:
+    """The value behind a ``key=value`` folder name written by a partitioned write."""
+    return unquote(name)
