@@ -202,3 +202,16 @@ WITH n AS (SELECT count(*) AS rows FROM listen_lines)
 SELECT CAST(c.copy AS BIGINT) AS copy, l.file_name, l.line_no, l.line
 FROM listen_lines l, n, range(0, CAST(ceil(10.0 * n.rows / n.rows) AS BIGINT)) AS c(copy)
 """
+
+
+def generate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded synthetic listening log with as many lines as the stored one, in its text layout,
+    parsed back by the listen reader: a scale-up source for load tests."""
+    from cairn.operators import generate
+
+    n = read_table(spark, data_dir, "listen_lines").count()
+    fields = generate.listen_log_fields()
+    target = generate.write_generated(generate.generate_table(spark, fields, n), fields,
+                                      scratch_path(spark, "generated-listens"), files=8)
+    return logs.read_listens(text.read_log_lines(spark, target)).select(
+        "user_id", "track_id", "local_plays", "radio_plays", "skips")

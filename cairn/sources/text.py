@@ -31,10 +31,11 @@ def write_keyed_text(df: DataFrame, key: str, values: list[str], path: str, *,
     return path
 
 
-def read_text_numbered(spark: SparkSession, path: str, per_folder: bool = False) -> DataFrame:
+def read_text_numbered(spark: SparkSession, path: str, per_folder: bool = False, per_file: bool = False) -> DataFrame:
     """Read a text folder as ``(file_path, line_no, value)`` with ``line_no`` the 1-based position
     in the whole output, files taken in name order. With ``per_folder``, numbering restarts in
-    every sub-folder (such as the ``key=value`` folders of a partitioned write).
+    every sub-folder (such as the ``key=value`` folders of a partitioned write); with
+    ``per_file``, in every file.
 
     Rows of one file split are consecutive in their partition, so the position
     inside a split is its generated id minus the split's smallest id. Adding the
@@ -48,7 +49,7 @@ def read_text_numbered(spark: SparkSession, path: str, per_folder: bool = False)
         F.monotonically_increasing_id().alias("__id"),
     )
     blocks = raw.groupBy("file_path", "block_start").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    group = [F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1)] if per_folder else []
+    group = [F.col("file_path")] if per_file else [F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1)] if per_folder else []
     earlier = Window.partitionBy(*group).orderBy("file_path", "block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("__offset", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
     numbered = raw.join(blocks, ["file_path", "block_start"])
@@ -112,11 +113,19 @@ def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> str:
     """Export a (integer, text) pair table as an uncompressed Hadoop sequence file.
 
     There is no DataFrame writer for sequence files, so the pairs go through
-    the RDD API; Spark writes each task's pairs to its own part file.
+    the RDD API; Spark writes each task's pairs to its own part file. PySpark
+    hands keys to Hadoop as 32-bit ``IntWritable`` when they fit in 32 bits and
+    as ``LongWritable`` otherwise, and one file holds one key class, so a
+    table mixing both ranges is refused before anything is written.
     """
     if path_exists(df.sparkSession, path):
         raise FileExistsError(f"output folder already exists: {path}")
-    pairs = df.select(F.col(key).cast("bigint"), F.col(value).cast("string")).rdd.map(tuple)
+    k = F.col(key).cast("bigint")
+    small = k.between(-(2 ** 31), 2 ** 31 - 1)
+    counts = df.agg(F.count_if(small).alias("small"), F.count_if(~small).alias("large")).first()
+    if counts["small"] and counts["large"]:
+        raise ValueError("keys both inside and outside the 32-bit range cannot share one sequence file")
+    pairs = df.select(k, F.col(value).cast("string")).rdd.map(tuple)
     pairs.saveAsSequenceFile(path)
     return path
 
@@ -131,3 +140,11 @@ def materialize_if_absent(df: DataFrame, path: str) -> DataFrame:
     """Create and fill a stored table only when ``path`` does not exist yet; return its content."""
     df.write.mode("ignore").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw log lines ``(file_name, line_no, line)`` from a Parquet table of lines or from plain text files."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path).select("file_name", "line_no", "line")
+    numbered = read_text_numbered(spark, path, per_file=True)
+    return numbered.select(F.col("file_path").alias("file_name"), "line_no", F.col("value").alias("line"))
