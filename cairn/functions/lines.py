@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 # Trailing white space that log writers leave behind: spaces, tabs and CR.
 TRAILING_BLANKS = r"[ \t\r]+$"
 UNSIGNED = r"^[0-9]+$"
-MINUTE_TEXT = r"^([0-9]{2})_([0-9]{2})_([0-9]{4})_([0-9]{2})_([0-9]{2})$"
+MINUTE_TEXT = r"^[0-9]{2}_[0-9]{2}_[0-9]{4}_[0-9]{2}_[0-9]{2}$"
+MINUTE_FIELD = r"[0-9]{2}_[0-9]{2}_[0-9]{4}_[0-9]{2}_[0-9]{2}"
 # A finite decimal number: optional sign, digits with an optional fraction,
 # and an optional exponent, such as -0.5, 3, 1e-3 or 2.5E+4.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_FIELD = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+DECIMAL_NUMBER = f"^{NUMBER_FIELD}$"
 
 
 def strip_line_end(line: Column) -> Column:
     """Remove trailing spaces, tabs and carriage returns."""
-    return F.regexp_replace(line, TRAILING_BLANKS, "")
+    return F.rtrim(line, F.lit(" \t\r"))
 
 
 def space_fields(text: Column) -> Column:
@@ -37,15 +39,17 @@ def unsigned_bigint(text: Column) -> Column:
     return F.when(text.rlike(UNSIGNED), text.try_cast("bigint"))
 
 
-def minute_timestamp(text: Column) -> Column:
-    """Parse ``dd_MM_yyyy_HH_mm`` into a zone-less timestamp; NULL unless it names a real minute."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, MINUTE_TEXT, i).try_cast("int")
+def minute_timestamp(text: Column, checked: bool = False) -> Column:
+    """Parse ``dd_MM_yyyy_HH_mm`` into a zone-less timestamp; NULL unless it names a real minute.
 
-    return F.when(
-        text.rlike(MINUTE_TEXT),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
-    )
+    The layout is fixed-width, so once it matches the pattern (or the caller
+    has ``checked`` it) the parts are taken by position.
+    """
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
+
+    ts = F.try_make_timestamp_ntz(part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), F.lit(0))
+    return ts if checked else F.when(text.rlike(MINUTE_TEXT), ts)
 
 
 def finite_double(text: Column) -> Column:
@@ -54,6 +58,10 @@ def finite_double(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
+def is_finite(value: Column) -> Column:
+    return F.abs(value) < F.lit(float("inf"))
+
+
 def first_failure(*checks: tuple[Column, str]) -> Column:
     """The reason of the first failing check, or NULL when every check passes."""
     expr = None

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from cairn.operators import listening as ops
 from cairn.sources import logs, text
 from cairn.sources.storage import list_names, unescape_path_name
-from cairn.session import read_table, scratch_path
+from cairn.session import read_lines, read_table, scratch_path
 
 
 def listens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.read_listens(read_table(spark, data_dir, "listen_lines"))
+    return logs.read_listens(read_lines(spark, data_dir, "listen_lines"))
 
 
 def read_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed listens written to a fresh table (rejects to its quarantine), read back."""
-    parsed = logs.parse_listen_lines(read_table(spark, data_dir, "listen_lines"))
+    parsed = logs.parse_listen_lines(read_lines(spark, data_dir, "listen_lines"))
     valid_path, _ = logs.write_parsed(parsed, logs.LISTEN_COLUMNS, scratch_path(spark, "listens"))
     return spark.read.parquet(valid_path)
 
@@ -98,7 +98,7 @@ def upsert_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     partition and the previous snapshot.
     """
     root = scratch_path(spark, "counters")
-    per_file = (logs.read_listens(read_table(spark, data_dir, "listen_lines"))
+    per_file = (logs.read_listens(read_lines(spark, data_dir, "listen_lines"))
                 .groupBy("file_name", *ops.KEYS).agg(*[F.sum(c).alias(c) for c in ops.COUNTERS]))
     per_file.write.partitionBy("file_name").parquet(f"{root}/per-file")
     files = sorted(n.split("=", 1)[1] for n in list_names(spark, f"{root}/per-file") if n.startswith("file_name="))
@@ -119,7 +119,7 @@ def replicate_table(spark: SparkSession, data_dir: str, factor: int = 10) -> Dat
     """``listen_lines`` scaled to ``factor`` times its rows, written to a new folder and read back."""
     from cairn.operators.generate import replicate_table as replicate
 
-    source = read_table(spark, data_dir, "listen_lines")
+    source = read_lines(spark, data_dir, "listen_lines")
     target = scratch_path(spark, "replicated")
     n = source.count()
     replicate(source, max(1, factor * n), target, source_rows=n)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.session import read_table
+from cairn.session import read_lines
 from cairn.sources import logs
 
 PARSERS = {
@@ -21,7 +21,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     so the counts of each table add up to its row count."""
     parts = []
     for name, parse in PARSERS.items():
-        parsed = parse(read_table(spark, data_dir, name))
+        parsed = parse(read_lines(spark, data_dir, name))
         parts.append(parsed.groupBy(F.lit(name).alias("table"), "reason").agg(F.count(F.lit(1)).alias("n_lines")))
     result = parts[0]
     for part in parts[1:]:

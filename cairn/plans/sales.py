@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import sales as ops
-from cairn.session import read_table, scratch_path
+from cairn.session import read_lines, read_table, scratch_path
 from cairn.sources import logs, text
 
 # The reference year of the yearly revenue report.
@@ -14,12 +14,12 @@ DEFAULT_YEAR = 2019
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.read_sales(read_table(spark, data_dir, "purchase_lines"))
+    return logs.read_sales(read_lines(spark, data_dir, "purchase_lines"))
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sales written to a fresh table (rejects to its quarantine), read back."""
-    parsed = logs.parse_purchase_lines(read_table(spark, data_dir, "purchase_lines"))
+    parsed = logs.parse_purchase_lines(read_lines(spark, data_dir, "purchase_lines"))
     valid_path, _ = logs.write_parsed(parsed, logs.SALE_COLUMNS, scratch_path(spark, "sales"))
     return spark.read.parquet(valid_path)
 

@@ -62,3 +62,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str):
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster's parallelism when its scan yields fewer splits.
+
+    A large input already arrives in many splits and is left alone (no
+    shuffle); a small one stored as a single block would otherwise be parsed by
+    one task while the other cores wait.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def read_lines(spark: SparkSession, data_dir: str, name: str):
+    """A raw log table, spread for parsing (see ``spread``)."""
+    return spread(read_table(spark, data_dir, name))

@@ -9,17 +9,18 @@ fixed and positional; nothing is inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.lines import (
-    finite_double,
+    MINUTE_FIELD,
+    NUMBER_FIELD,
     first_failure,
     has_empty_field,
+    is_finite,
     minute_timestamp,
     space_fields,
     strip_line_end,
-    unsigned_bigint,
 )
 
 LISTEN_COLUMNS = ["file_name", "line_no", "user_id", "track_id", "local_plays", "radio_plays", "skips"]
@@ -29,6 +30,19 @@ POINT_COLUMNS = ["ts", "received_at", "x", "y", "inside"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
+# Whole-line shapes: one anchored regular expression decides validity for the
+# common case, and the per-check reasons below run only for rejected lines.
+LISTEN_SHAPE = r"^[^ \t]+ [^ \t]+ [0-9]+ [0-9]+ [0-9]+$"
+SEARCH_SHAPE = rf"^{MINUTE_FIELD} [^ ]+ [^ ]+$"
+SALE_SHAPE = rf"^{MINUTE_FIELD} [^ ]+ [0-9]+ [^ ]+ [^ ]+$"
+POINT_SHAPE = rf"^{NUMBER_FIELD} {NUMBER_FIELD}$"
+
+
+def _reason(valid: Column, *checks: tuple[Column, str]) -> Column:
+    return F.when(valid, F.lit(None).cast("string")).otherwise(
+        F.coalesce(first_failure(*checks), F.lit("malformed line")))
+
+
 def parse_listen_lines(lines: DataFrame) -> DataFrame:
     """Parse ``user track local_plays radio_plays skips`` lines.
 
@@ -36,15 +50,17 @@ def parse_listen_lines(lines: DataFrame) -> DataFrame:
     non-empty fields separated by single spaces, with no tab inside a field,
     and three unsigned counters below 2^63.
     """
-    fields = space_fields(strip_line_end(F.col("line")))
-    counters = [unsigned_bigint(F.get(fields, i)) for i in (2, 3, 4)]
-    reason = first_failure(
-        (strip_line_end(F.col("line")) == "", "empty line"),
+    clean = strip_line_end(F.col("line"))
+    fields = space_fields(clean)
+    counters = [F.get(fields, i).try_cast("bigint") for i in (2, 3, 4)]
+    valid = clean.rlike(LISTEN_SHAPE) & counters[0].isNotNull() & counters[1].isNotNull() & counters[2].isNotNull()
+    reason = _reason(
+        valid,
+        (clean == "", "empty line"),
         (F.size(fields) != 5, "expected 5 space-separated fields"),
         (has_empty_field(fields), "empty field"),
         (F.exists(fields, lambda f: f.contains("\t")), "tab inside a field"),
-        (counters[0].isNull() | counters[1].isNull() | counters[2].isNull(),
-         "counter is not an unsigned 64-bit integer"),
+        (F.lit(True), "counter is not an unsigned 64-bit integer"),
     )
     return lines.select(
         "file_name", "line_no", "line",
@@ -63,13 +79,16 @@ def parse_search_lines(lines: DataFrame) -> DataFrame:
     Keywords are the '+'-separated pieces with empty pieces dropped, in order
     and with repeats, so '+' alone gives an empty list.
     """
-    fields = space_fields(strip_line_end(F.col("line")))
-    ts = minute_timestamp(F.get(fields, 0))
-    reason = first_failure(
-        (strip_line_end(F.col("line")) == "", "empty line"),
+    clean = strip_line_end(F.col("line"))
+    fields = space_fields(clean)
+    ts = minute_timestamp(F.get(fields, 0), checked=True)
+    shaped = clean.rlike(SEARCH_SHAPE)
+    reason = _reason(
+        shaped & ts.isNotNull(),
+        (clean == "", "empty line"),
         (F.size(fields) != 3, "expected 3 space-separated fields"),
         (has_empty_field(fields), "empty field"),
-        (ts.isNull(), "not a real dd_MM_yyyy_HH_mm minute"),
+        (F.lit(True), "not a real dd_MM_yyyy_HH_mm minute"),
     )
     return lines.select(
         "file_name", "line_no", "line",
@@ -82,15 +101,17 @@ def parse_search_lines(lines: DataFrame) -> DataFrame:
 
 def parse_purchase_lines(lines: DataFrame) -> DataFrame:
     """Parse shop till lines ``dd_MM_yyyy_HH_mm store price product category``; one line is one sale."""
-    fields = space_fields(strip_line_end(F.col("line")))
-    ts = minute_timestamp(F.get(fields, 0))
-    price = unsigned_bigint(F.get(fields, 2))
-    reason = first_failure(
-        (strip_line_end(F.col("line")) == "", "empty line"),
+    clean = strip_line_end(F.col("line"))
+    fields = space_fields(clean)
+    ts = minute_timestamp(F.get(fields, 0), checked=True)
+    price = F.get(fields, 2).try_cast("bigint")
+    reason = _reason(
+        clean.rlike(SALE_SHAPE) & ts.isNotNull() & price.isNotNull(),
+        (clean == "", "empty line"),
         (F.size(fields) != 5, "expected 5 space-separated fields"),
         (has_empty_field(fields), "empty field"),
-        (ts.isNull(), "not a real dd_MM_yyyy_HH_mm minute"),
-        (price.isNull(), "price is not an unsigned 64-bit integer"),
+        (minute_timestamp(F.get(fields, 0)).isNull(), "not a real dd_MM_yyyy_HH_mm minute"),
+        (F.lit(True), "price is not an unsigned 64-bit integer"),
     )
     return lines.select(
         "file_name", "line_no", "line",
@@ -110,11 +131,12 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
     decimal number. ``inside`` flags points strictly inside the unit circle.
     """
     fields = space_fields(F.col("line"))
-    x, y = finite_double(F.get(fields, 0)), finite_double(F.get(fields, 1))
-    reason = first_failure(
+    x, y = F.get(fields, 0).try_cast("double"), F.get(fields, 1).try_cast("double")
+    reason = _reason(
+        F.col("line").rlike(POINT_SHAPE) & is_finite(x) & is_finite(y),
         (F.col("line") == "", "empty line"),
         (F.size(fields) != 2, "expected 2 space-separated fields"),
-        (x.isNull() | y.isNull(), "not a finite decimal number"),
+        (F.lit(True), "not a finite decimal number"),
     )
     return lines.select(
         "ts", "received_at", "line",
