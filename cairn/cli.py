@@ -102,6 +102,41 @@ def sequence_file(spark, args):
     text.write_sequence_file(table, args.key, args.value, args.output)
 
 
+def sales_per_category(spark, args):
+    """The three sales-per-category variants over a folder of stored tables, each timed separately.
+
+    The denormalised tables are kept under the output folder and built only
+    when absent, so a second run measures the lookups alone.
+    """
+    from cairn.plans import warehouse
+
+    variants = {
+        "normalised": lambda: warehouse.sales_per_category(spark, args.input),
+        "via products": lambda: warehouse.sales_per_category_via_products(spark, args.input, f"{args.output}/products2"),
+        "via sales": lambda: warehouse.sales_per_category_via_sales(spark, args.input, f"{args.output}/sales2"),
+    }
+    for label, build in variants.items():
+        start = time.perf_counter()
+        rows = build().orderBy("category_name").collect()
+        log.info("sales per category, %s: %d names in %.3fs", label, len(rows), time.perf_counter() - start)
+    for row in rows:
+        print(f"{row.category_name}\t{row.n_sales}")
+
+
+def stream_top_hashtags(spark, args):
+    """Follow the ten most frequent hashtags of a folder of arriving post files, printing each closed window."""
+    from cairn.streaming import hashtags
+    from cairn.streaming.replay import stream_folder
+
+    schema = "post_id bigint, ts timestamp, received_at timestamp, text string"
+    posts = stream_folder(spark, args.input, schema)
+    length, slide = ("14 seconds", "7 seconds") if args.sliding else ("1 second", None)
+    counts = hashtags.tag_window_counts(posts, length, slide)
+    query = hashtags.run_window_counts(counts, f"{args.output}/top", f"{args.output}/checkpoint", top_k=10,
+                                       echo=True, available_now=not args.follow)
+    query.awaitTermination()
+
+
 JOBS = {
     "track_play_records": track_play_records,
     "track_totals": track_totals,
@@ -113,6 +148,8 @@ JOBS = {
     "best_seller_by_category": best_seller_by_category,
     "replicate_table": replicate,
     "write_sequence_file": sequence_file,
+    "sales_per_category": sales_per_category,
+    "stream_top_hashtags": stream_top_hashtags,
 }
 
 
@@ -125,6 +162,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rows", type=int, default=1, help="replicate_table: target row count")
     parser.add_argument("--key", default="key", help="write_sequence_file: integer key column")
     parser.add_argument("--value", default="value", help="write_sequence_file: text value column")
+    parser.add_argument("--sliding", action="store_true", help="stream_top_hashtags: 14 s windows every 7 s")
+    parser.add_argument("--follow", action="store_true", help="stream_top_hashtags: keep running for new files")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")

@@ -70,6 +70,9 @@ def matrix_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = matrix_rows(spark, data_dir)
     pairs = ops.member_pairs(rows, [("a", "b")])
+    bad = [tuple(r) for r in ops.multiply_mismatched(rows, pairs).collect()]
+    if bad:
+        log.error("shapes do not conform, not multiplied: %s", bad)
     return ops.multiply(rows, pairs)
 
 

@@ -63,3 +63,10 @@ def test_listen_quarantine_accounts_for_every_line(spark):
     assert (valid, bad) == (2, 9)
     counters = {r.local_plays for r in logs.read_listens(lines).collect()}
     assert counters == {1, 9223372036854775807}
+
+
+def test_sales_per_category_cli_reports_counts(spark, sf001, tmp_path, capsys):
+    cli.main(["sales_per_category", sf001, str(tmp_path / "work"), "--master", "local[2]"])
+    printed = [l for l in capsys.readouterr().out.splitlines() if "\t" in l]
+    assert printed and sum(int(l.rsplit("\t", 1)[1]) for l in printed) == \
+        spark.read.parquet(f"{sf001}/sale_facts.parquet").where("product_id is not null").count()
