@@ -67,6 +67,16 @@ def rejected_matrices(lines: DataFrame) -> DataFrame:
     return parse_matrix_lines(lines).where(~F.col("ok")).select("matrix_id").distinct()
 
 
+def matrix_from_vectors(vectors: DataFrame, matrix_id: str, order: list[Column]) -> DataFrame:
+    """Wrap an existing table of vectors (column ``vec``) as the matrix ``matrix_id``, numbering
+    rows 0, 1, ... in ``order`` across the whole cluster."""
+    from cairn.operators.ordering import global_rank
+
+    ranked = global_rank(vectors.select(*[c for c in vectors.columns]), order, "__row")
+    return ranked.select(F.lit(matrix_id).alias("matrix_id"), (F.col("__row") - 1).alias("i"),
+                         F.col("vec").cast("array<bigint>").alias("vec"))
+
+
 def read_vectors(lines: DataFrame) -> DataFrame:
     """Every line as a vector ``(matrix_id, i, vec)``; a line with a non-integer token is skipped."""
     return parse_matrix_lines(lines).where("ok").select("matrix_id", "i", "vec")

@@ -137,7 +137,13 @@ def read_sequence_file(spark: SparkSession, path: str, key: str = "key", value:
 
 
 def materialize_if_absent(df: DataFrame, path: str) -> DataFrame:
-    """Create and fill a stored table only when ``path`` does not exist yet; return its content."""
+    """Create and fill a stored table only when it does not exist yet; return its content.
+
+    ``path`` is a folder, or a catalog table name when it contains no '/'.
+    """
+    if "/" not in path:
+        df.write.mode("ignore").saveAsTable(path)
+        return df.sparkSession.table(path)
     df.write.mode("ignore").parquet(path)
     return df.sparkSession.read.parquet(path)
 
