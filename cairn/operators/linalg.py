@@ -197,6 +197,16 @@ def transpose(rows: DataFrame) -> DataFrame:
     return regrouped.select("matrix_id", F.col("new_i").alias("i"), F.transform("col", lambda c: c["v"]).alias("vec"))
 
 
+def transpose_cells(rows: DataFrame) -> DataFrame:
+    """Transpose of every rectangular matrix in cell form ``(matrix_id, i, j, v)``.
+
+    Only indices swap, so nothing is grouped: the form to keep for a tall
+    matrix, whose transposed rows would each hold a whole column.
+    """
+    cells = to_cells(rectangular(rows))
+    return cells.select("matrix_id", F.col("j").alias("i"), F.col("i").alias("j"), "v")
+
+
 def multiply(rows: DataFrame, pair_ids: DataFrame) -> DataFrame:
     """``A x B`` for each (left, right) pair where neither is ragged and A's row length is B's row count.
 

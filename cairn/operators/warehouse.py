@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.joins import broadcast_if_small
+from cairn.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, skew_join
 
 
 def scan_columns(table: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -32,10 +32,18 @@ def denormalize_products(products: DataFrame, categories: DataFrame) -> DataFram
     return products.join(names, "category_id", "left").select(*products.columns, "category_name")
 
 
-def denormalize_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Every sale with its product's category id, copied as stored (NULL when unknown)."""
-    product_categories = broadcast_if_small(products.select("product_id", "category_id"))
-    return sales.join(product_categories, "product_id", "left").select(*sales.columns, "category_id")
+def denormalize_sales(sales: DataFrame, products: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Every sale with its product's category id, copied as stored (NULL when unknown).
+
+    A product table within the broadcast bound is sent to every task; a larger
+    one is joined with the best-selling products salted over several tasks.
+    """
+    product_categories = products.select("product_id", "category_id")
+    if product_categories.count() <= max_broadcast_rows:
+        joined = sales.join(F.broadcast(product_categories), "product_id", "left")
+        return joined.select(*sales.columns, "category_id")
+    joined = skew_join(sales, product_categories, "product_id", how="left", salt_from="sale_id")
+    return joined.select(*[F.col(f"b.{c}").alias(c) for c in sales.columns], F.col("s.category_id").alias("category_id"))
 
 
 def _sales_per_product(sales: DataFrame) -> DataFrame:

@@ -39,3 +39,12 @@ def test_create_only_if_absent(spark, sf001, tmp_path):
 def test_matches_reference_sql(spark, data_root, query, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(query(spark, data_dir), data_dir, sql)
+
+
+def test_salted_lookup_equals_broadcast_lookup(spark, sf001):
+    sales = spark.read.parquet(f"{sf001}/sale_facts.parquet")
+    products = spark.read.parquet(f"{sf001}/products.parquet")
+    small = ops.denormalize_sales(sales, products)
+    salted = ops.denormalize_sales(sales, products, max_broadcast_rows=0)
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
+    assert salted.count() == sales.count()
