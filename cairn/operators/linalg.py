@@ -230,6 +230,68 @@ def multiply(rows: DataFrame, pair_ids: DataFrame) -> DataFrame:
         F.sum(F.col("av") * F.col("bv")).cast("bigint").alias("v"))
 
 
+def _conforming_products(rows: DataFrame, pair_ids: DataFrame) -> DataFrame:
+    shapes = shape(rows)
+    a_shape = shapes.select(F.col("matrix_id").alias("left_id"), F.col("n_cols").alias("a_cols"),
+                            F.col("ragged").alias("a_ragged"))
+    b_shape = shapes.select(F.col("matrix_id").alias("right_id"), F.col("n_rows").alias("b_rows"),
+                            F.col("n_cols").alias("b_cols"), F.col("ragged").alias("b_ragged"))
+    return (pair_ids.join(a_shape, "left_id").join(b_shape, "right_id")
+            .where(~F.col("a_ragged") & ~F.col("b_ragged") & (F.col("a_cols") == F.col("b_rows")))
+            .select("left_id", "right_id", "a_cols", "b_cols"))
+
+
+def multiply_blocked(rows: DataFrame, pair_ids: DataFrame, block: int = 128) -> DataFrame:
+    """``A x B`` by tiles, for large dense matrices; the same cells as ``multiply``.
+
+    A is cut into blocks of ``block`` rows and B into blocks of ``block``
+    columns. Each pair of a row block and a column block meets once and is
+    multiplied with NumPy inside its task, so the work is n·p/block² tile
+    products instead of n·k·p joined cells. Products run in 64-bit integers
+    when the largest possible sum fits, and in exact Python integers otherwise;
+    a cell that does not fit in 64 bits raises, as the cell-level join does.
+    """
+    ok = _conforming_products(rows, pair_ids)
+    a = rows.select(F.col("matrix_id").alias("left_id"), "i", "vec").join(ok.select("left_id", "right_id"), "left_id")
+    a_blocks = a.groupBy("left_id", "right_id", F.floor(F.col("i") / block).alias("bi")).agg(
+        F.collect_list(F.struct("i", "vec")).alias("a_rows"))
+    b = rows.select(F.col("matrix_id").alias("right_id"), F.col("i").alias("t"), "vec").join(
+        ok.select("right_id", "b_cols").distinct(), "right_id")
+    n_blocks = F.ceil(F.col("b_cols") / block).cast("int")
+    b_parts = b.select("right_id", "t", "vec", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("bj"))
+    b_blocks = b_parts.groupBy("right_id", "bj").agg(
+        F.collect_list(F.struct("t", F.slice("vec", F.col("bj") * block + 1, block).alias("part"))).alias("b_rows"))
+    tiles = a_blocks.join(b_blocks, "right_id")
+
+    def multiply_tiles(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            out = []
+            for left_id, right_id, bj, a_rows, b_rows in zip(pdf.left_id, pdf.right_id, pdf.bj, pdf.a_rows, pdf.b_rows):
+                a_sorted = sorted(a_rows, key=lambda r: r["i"])
+                b_sorted = sorted(b_rows, key=lambda r: r["t"])
+                a_mat = np.array([r["vec"] for r in a_sorted], dtype=np.int64)
+                b_mat = np.array([r["part"] for r in b_sorted], dtype=np.int64)
+                bound = int(np.abs(a_mat).max(initial=0)) * int(np.abs(b_mat).max(initial=0)) * a_mat.shape[1]
+                if bound < 2 ** 63:
+                    c = a_mat @ b_mat
+                else:
+                    c = a_mat.astype(object) @ b_mat.astype(object)
+                    if c.size and max(abs(int(x)) for x in c.reshape(-1)) >= 2 ** 63:
+                        raise OverflowError(f"{left_id} x {right_id}: a cell does not fit in 64 bits")
+                rows_i = np.repeat([r["i"] for r in a_sorted], c.shape[1])
+                cols_j = np.tile(np.arange(c.shape[1], dtype=np.int64) + int(bj) * block, c.shape[0])
+                out.append(pd.DataFrame({"left_id": left_id, "right_id": right_id, "i": rows_i.astype(np.int64),
+                                         "j": cols_j, "v": c.reshape(-1).astype(np.int64)}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return tiles.select("left_id", "right_id", "bj", "a_rows", "b_rows").mapInPandas(
+        multiply_tiles, "left_id string, right_id string, i bigint, j bigint, v bigint")
+
+
 def multiply_mismatched(rows: DataFrame, pair_ids: DataFrame) -> DataFrame:
     return pair_ids.join(multiply(rows, pair_ids).select("left_id", "right_id").distinct(),
                          ["left_id", "right_id"], "left_anti")
