@@ -9,7 +9,7 @@ from cairn.operators import sales as ops
 from cairn.session import read_lines, read_table, scratch_path
 from cairn.sources import logs, text
 
-# The reference year of the yearly revenue report.
+# Default year of the yearly revenue report.
 DEFAULT_YEAR = 2019
 
 
