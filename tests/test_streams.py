@@ -131,3 +131,12 @@ def test_running_ratio_keeps_totals_across_batches(spark, tmp_path):
 def test_matches_reference_sql(spark, data_root, query, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(query(spark, data_dir), data_dir, sql)
+
+
+def test_snapshots_written_in_this_run_are_pruned(spark, tmp_path):
+    folders = BatchFolders(str(tmp_path / "snap"), keep=2)
+    df = spark.createDataFrame([(1,)], "x bigint")
+    for batch_id in range(5):
+        folders.write(df, batch_id)
+    assert folders.batch_ids(spark) == [3, 4]
+    assert BatchFolders(str(tmp_path / "snap"), keep=2).latest(spark).count() == 1
