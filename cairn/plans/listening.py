@@ -115,6 +115,24 @@ def load_counters_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.materialize_if_absent(merged.limit(0), target)
 
 
+def counter_table_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two attempts to create the counter table at one new path, and what each one found.
+
+    The first attempt creates it from the merged listen log. The second offers
+    different content (every counter reset to zero) and must leave the stored table
+    untouched. One row per attempt: whether it created the table and the
+    number of stored rows after it.
+    """
+    target = scratch_path(spark, "counters-attempts")
+    merged = ops.merge_listens(listens(spark, data_dir))
+    zeroed = merged.select(*ops.KEYS, *[F.lit(0).cast("bigint").alias(c) for c in ops.COUNTERS])
+    rows = []
+    for attempt, content in enumerate([merged, zeroed], start=1):
+        created = text.create_if_absent(content, target)
+        rows.append((attempt, created, spark.read.parquet(target).count()))
+    return spark.createDataFrame(rows, "attempt int, created boolean, stored_rows bigint")
+
+
 def replicate_table(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
     """``listen_lines`` scaled to ``factor`` times its rows, written to a new folder and read back."""
     from cairn.operators.generate import replicate_table as replicate
@@ -165,6 +183,12 @@ READ_LISTENS_SQL = LISTENS_CTE + "SELECT file_name, line_no, user_id, track_id,
 
 MERGED_LISTENS_SQL = LISTENS_CTE + "SELECT user_id, track_id, local_plays, radio_plays, skips FROM pairs"
 
+COUNTER_TABLE_ATTEMPTS_SQL = LISTENS_CTE + """
+SELECT 1 AS attempt, true AS created, CAST(count(*) AS BIGINT) AS stored_rows FROM pairs
+UNION ALL
+SELECT 2 AS attempt, false AS created, CAST(count(*) AS BIGINT) AS stored_rows FROM pairs
+"""
+
 TRACK_PLAY_RECORDS_SQL = LISTENS_CTE + "SELECT track_id, play_records FROM tracks WHERE play_records > 0"
 
 TRACK_TOTALS_SQL = LISTENS_CTE + "SELECT track_id, plays, skips FROM tracks"

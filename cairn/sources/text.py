@@ -100,6 +100,24 @@ def write_by_month(df: DataFrame, path: str, *, mode: str = "errorifexists") ->
     return path
 
 
+def read_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Rows ``(month, slot, n_queries, keyword)`` back from a folder written by ``write_by_month``.
+
+    The month comes from the ``month=N`` folder name, as partition discovery
+    reads it; an empty keyword field is a group without keywords (NULL).
+    """
+    raw = spark.read.text(path)
+    slot_and_rest = F.split(F.col("value"), "\t", 2)
+    fields = F.split(slot_and_rest[1], " ", 2)
+    keyword = F.coalesce(fields[1], F.lit(""))
+    return raw.select(
+        F.col("month").cast("int").alias("month"),
+        slot_and_rest[0].cast("int").alias("slot"),
+        fields[0].cast("bigint").alias("n_queries"),
+        F.when(keyword != "", keyword).alias("keyword"),
+    )
+
+
 def write_pairs_text(df: DataFrame, key: str, value: str, path: str) -> str:
     """Write unordered ``key:value`` lines into a new folder; fails if the folder already exists."""
     if path_exists(df.sparkSession, path):
@@ -148,6 +166,17 @@ def materialize_if_absent(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def create_if_absent(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as a new table at ``path`` unless something is stored there; True when it wrote.
+
+    An existing table is left exactly as it is, whatever ``df`` holds.
+    """
+    if path_exists(df.sparkSession, path):
+        return False
+    df.write.mode("errorifexists").parquet(path)
+    return True
+
+
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw log lines ``(file_name, line_no, line)`` from a Parquet table of lines or from plain text files."""
     if path.rstrip("/").endswith(".parquet"):

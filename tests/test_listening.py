@@ -71,6 +71,7 @@ def test_top_k_shorter_than_k(small_listens):
     (plans.write_keyed_text, plans.TRACK_TOTALS_TEXT_SQL),
     (plans.read_keyed_text, plans.TRACK_TOTALS_KEYED_SQL),
     (plans.load_counters_once, plans.MERGED_LISTENS_SQL),
+    (plans.counter_table_attempts, plans.COUNTER_TABLE_ATTEMPTS_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, query, sql, folder):

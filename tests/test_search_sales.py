@@ -5,7 +5,7 @@ import pytest
 from cairn.operators import sales as sales_ops
 from cairn.operators import search as search_ops
 from cairn.plans import sales, search
-from cairn.sources import logs
+from cairn.sources import logs, text
 from tests.oracle import assert_same_rows
 
 
@@ -45,6 +45,7 @@ def test_revenue_small_case(spark):
     (search.read_searches, search.READ_SEARCHES_SQL),
     (search.search_slot_stats, search.SLOT_STATS_SQL),
     (search.search_slot_keyword_counts, search.SLOT_KEYWORD_COUNTS_SQL),
+    (search.slot_stats_by_month, search.SLOT_STATS_SQL),
     (sales.read_sales, sales.READ_SALES_SQL),
     (sales.revenue_for_year, sales.REVENUE_2019_SQL),
     (sales.revenue_by_year, sales.REVENUE_BY_YEAR_SQL),
@@ -56,3 +57,18 @@ def test_revenue_small_case(spark):
 def test_matches_reference_sql(spark, data_root, query, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(query(spark, data_dir), data_dir, sql)
+
+
+def test_monthly_folders_hold_their_slots_in_order(spark, tmp_path):
+    lines = spark.createDataFrame(
+        [("f", 1, "01_03_2020_10_00 0.0.0.1 b"), ("f", 2, "01_03_2020_00_10 0.0.0.2 a"),
+         ("f", 3, "05_11_2021_23_59 0.0.0.3 +")],
+        "file_name string, line_no bigint, line string")
+    target = str(tmp_path / "by-month")
+    text.write_by_month(search_ops.slot_stats(logs.read_searches(lines)), target)
+    assert sorted(p.name for p in tmp_path.joinpath("by-month").iterdir() if p.name.startswith("month=")) == [
+        "month=11", "month=3"]
+    march = [r.value for r in spark.read.text(f"{target}/month=3").collect()]
+    assert march == ["0\t1 a", "20\t1 b"]
+    back = sorted(tuple(r) for r in text.read_by_month(spark, target).collect())
+    assert back == [(3, 0, 1, "a"), (3, 20, 1, "b"), (11, 47, 1, None)]
