@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.ordering import global_rank, top_k
+from cairn.operators.ordering import global_rank, keyed_rank, top_k
 
 KEYS = ["user_id", "track_id"]
 COUNTERS = ["local_plays", "radio_plays", "skips"]
@@ -118,6 +118,26 @@ def track_report(listens: DataFrame) -> DataFrame:
     return ranked.select("rank", "track_id", "listeners", "score", "play_records", "plays", "skips")
 
 
+def hit_parade_by_file(listens: DataFrame) -> DataFrame:
+    """The track ranking computed inside every listen file on its own lines only.
+
+    Listeners and score are measured per file (a user counts for a track when
+    their merged plays of it in that file are positive). The ranking order is
+    folded into one struct, with both measures bit-inverted (``~x`` reverses
+    the order and never overflows), so one file with most of the log still
+    ranks over many tasks.
+    """
+    pairs = listens.groupBy("file_name", *KEYS).agg(*[F.sum(c).alias(c) for c in COUNTERS])
+    per_track = pairs.groupBy("file_name", "track_id").agg(
+        F.count_if(_plays() > 0).cast("bigint").alias("listeners"),
+        F.sum(_plays() - F.col("skips")).cast("bigint").alias("score"),
+    )
+    keyed = per_track.withColumn(
+        "__order", F.struct(F.bitwise_not("listeners").alias("l"), F.bitwise_not("score").alias("s"), "track_id"))
+    ranked = keyed_rank(keyed, ["file_name"], "__order", "rank")
+    return ranked.select("file_name", "rank", "track_id", "listeners", "score")
+
+
 def upsert_counters(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The counter table after adding one batch of listens: new pairs inserted, known pairs added to."""
     incoming = merge_listens(batch)

@@ -50,6 +50,10 @@ def hit_parade(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hit_parade(listens(spark, data_dir))
 
 
+def hit_parade_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.hit_parade_by_file(listens(spark, data_dir))
+
+
 def hit_parade_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return ops.hit_parade_top_k(listens(spark, data_dir), k)
 
@@ -205,6 +209,23 @@ SELECT CAST(row_number() OVER (ORDER BY listeners DESC, score DESC, track_id) AS
 FROM tracks
 """
 
+HIT_PARADE_BY_FILE_SQL = LISTENS_CTE + """
+, file_pairs AS (
+  SELECT file_name, user_id, track_id,
+         sum(local_plays) AS local_plays, sum(radio_plays) AS radio_plays, sum(skips) AS skips
+  FROM listens GROUP BY file_name, user_id, track_id
+), file_tracks AS (
+  SELECT file_name, track_id,
+         CAST(count(*) FILTER (WHERE local_plays + radio_plays > 0) AS BIGINT) AS listeners,
+         CAST(sum(local_plays + radio_plays - skips) AS BIGINT) AS score
+  FROM file_pairs GROUP BY file_name, track_id
+)
+SELECT file_name,
+       CAST(row_number() OVER (PARTITION BY file_name ORDER BY listeners DESC, score DESC, track_id) AS BIGINT) AS rank,
+       track_id, listeners, score
+FROM file_tracks
+"""
+
 HIT_PARADE_TOP10_SQL = f"SELECT * FROM ({HIT_PARADE_SQL}) WHERE rank <= 10"
 
 TRACK_REPORT_SQL = LISTENS_CTE + """

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cairn.operators import listening as ops
 from cairn.plans import listening as plans
@@ -67,6 +68,7 @@ def test_top_k_shorter_than_k(small_listens):
     (plans.track_scores, plans.TRACK_SCORES_SQL),
     (plans.hit_parade, plans.HIT_PARADE_SQL),
     (plans.hit_parade_top_k, plans.HIT_PARADE_TOP10_SQL),
+    (plans.hit_parade_by_file, plans.HIT_PARADE_BY_FILE_SQL),
     (plans.track_report, plans.TRACK_REPORT_SQL),
     (plans.write_keyed_text, plans.TRACK_TOTALS_TEXT_SQL),
     (plans.read_keyed_text, plans.TRACK_TOTALS_KEYED_SQL),
@@ -77,3 +79,19 @@ def test_top_k_shorter_than_k(small_listens):
 def test_matches_reference_sql(spark, data_root, query, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(query(spark, data_dir), data_dir, sql)
+
+
+def test_ranking_by_file_matches_a_plain_sort_per_file(spark):
+    from cairn.operators.ordering import keyed_rank
+
+    # One hot file with most rows, a small one, ties on both measures and extreme scores.
+    rows = [("hot", f"t{i:03d}", i % 5, (i * 7) % 11 - 5) for i in range(300)]
+    rows += [("cold", "b", 1, 2 ** 62), ("cold", "a", 1, 2 ** 62), ("cold", "c", 0, -(2 ** 63))]
+    df = spark.createDataFrame(rows, "file_name string, track_id string, listeners bigint, score bigint")
+    keyed = df.withColumn("o", F.struct(F.bitwise_not("listeners"), F.bitwise_not("score"), "track_id"))
+    got = {(r.file_name, r.track_id): r.rank for r in keyed_rank(keyed, ["file_name"], "o", num_partitions=7).collect()}
+    want = {}
+    for f in ("hot", "cold"):
+        ordered = sorted((r for r in rows if r[0] == f), key=lambda r: (-r[2], -r[3], r[1]))
+        want.update({(f, r[1]): n for n, r in enumerate(ordered, start=1)})
+    assert got == want
