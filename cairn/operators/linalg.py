@@ -293,8 +293,35 @@ def multiply_blocked(rows: DataFrame, pair_ids: DataFrame, block: int = 128) ->
 
 
 def multiply_mismatched(rows: DataFrame, pair_ids: DataFrame) -> DataFrame:
-    return pair_ids.join(multiply(rows, pair_ids).select("left_id", "right_id").distinct(),
-                         ["left_id", "right_id"], "left_anti")
+    """Pairs that ``multiply`` leaves out, found from the per-matrix shapes alone."""
+    ok = _conforming_products(rows, pair_ids).select("left_id", "right_id")
+    return pair_ids.join(ok, ["left_id", "right_id"], "left_anti")
+
+
+# Multiply-adds (n * k * p) above which a product is computed by tiles instead
+# of cell by cell: the cell-level join emits one row per multiply-add.
+TILED_PRODUCT_WORK = 50_000_000
+
+
+def product(rows: DataFrame, pair_ids: DataFrame, tiled_above: int = TILED_PRODUCT_WORK,
+            block: int = 128) -> DataFrame:
+    """``A x B`` for each pair, choosing per pair between the cell-level join and tiles.
+
+    Small products go through ``multiply``, whose joined rows are the
+    multiply-adds themselves; a pair whose n * k * p exceeds ``tiled_above``
+    goes through ``multiply_blocked``, which moves n * p / block² tiles
+    instead. Both give exactly the same cells. Only the per-pair sizes (one
+    row per pair) are inspected to decide whether any pair needs tiles.
+    """
+    a_rows = shape(rows).select(F.col("matrix_id").alias("left_id"), F.col("n_rows").alias("a_rows"))
+    work = _conforming_products(rows, pair_ids).join(a_rows, "left_id").select(
+        "left_id", "right_id",
+        (F.col("a_rows").cast("double") * F.col("a_cols").cast("double") * F.col("b_cols").cast("double")).alias("work"))
+    large = work.where(F.col("work") > F.lit(float(tiled_above))).select("left_id", "right_id")
+    if large.isEmpty():
+        return multiply(rows, pair_ids)
+    small = pair_ids.join(large, ["left_id", "right_id"], "left_anti")
+    return multiply(rows, small).unionByName(multiply_blocked(rows, large, block))
 
 
 def gram(rows: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = [tuple(r) for r in ops.multiply_mismatched(rows, pairs).collect()]
     if bad:
         log.error("shapes do not conform, not multiplied: %s", bad)
-    return ops.multiply(rows, pairs)
+    return ops.product(rows, pairs)
 
 
 def matrix_gram(spark: SparkSession, data_dir: str) -> DataFrame:
