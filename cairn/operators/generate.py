@@ -112,13 +112,15 @@ class ListField:
         return F.array_join(items, self.sep)
 
 
-def generate_table(spark, fields: list, rows: int, seed: int = 5) -> DataFrame:
+def generate_table(spark, fields: list, rows: int, seed: int = 5, num_partitions: int | None = None) -> DataFrame:
     """``rows`` synthetic rows, one string column per field, keyed by ``row_id``.
 
     A field with ``parent`` draws from the parent's value instead of the row
-    id, so equal parent values always give equal values.
+    id, so equal parent values always give equal values. Each of the
+    ``num_partitions`` tasks (Spark's default when None) generates its own
+    range of row ids, so nothing is shuffled.
     """
-    df = spark.range(rows).withColumnRenamed("id", "row_id")
+    df = spark.range(0, rows, 1, num_partitions).withColumnRenamed("id", "row_id")
     for f in fields:
         key = F.col(f.parent) if f.parent else F.col("row_id")
         df = df.withColumn(f.name, f.column(seed, key))
@@ -127,11 +129,19 @@ def generate_table(spark, fields: list, rows: int, seed: int = 5) -> DataFrame:
 
 def write_generated(df: DataFrame, fields: list, path: str, files: int) -> str:
     """Write generated rows as space-separated lines with a trailing space, over ``files`` files;
-    refuses an existing target."""
+    refuses an existing target.
+
+    Rows generated with ``num_partitions=files`` are written by the tasks that
+    made them, one file each; any other partitioning is spread over ``files``
+    tasks first.
+    """
     if path_exists(df.sparkSession, path):
         raise FileExistsError(f"target already exists: {path}")
     line = F.concat(F.concat_ws(" ", *[F.col(f.name) for f in fields]), F.lit(" "))
-    df.select(line.alias("value")).repartition(files).write.mode("errorifexists").text(path)
+    lines = df.select(line.alias("value"))
+    if df.rdd.getNumPartitions() != files:
+        lines = lines.repartition(files)
+    lines.write.mode("errorifexists").text(path)
     return path
 
 

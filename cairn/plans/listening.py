@@ -256,7 +256,8 @@ def generate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     n = read_table(spark, data_dir, "listen_lines").count()
     fields = generate.listen_log_fields()
-    target = generate.write_generated(generate.generate_table(spark, fields, n), fields,
-                                      scratch_path(spark, "generated-listens"), files=8)
+    files = spark.sparkContext.defaultParallelism
+    rows = generate.generate_table(spark, fields, n, num_partitions=files)
+    target = generate.write_generated(rows, fields, scratch_path(spark, "generated-listens"), files=files)
     return logs.read_listens(text.read_log_lines(spark, target)).select(
         "user_id", "track_id", "local_plays", "radio_plays", "skips")

@@ -25,6 +25,11 @@ def test_written_log_parses_back(spark, tmp_path):
     assert lines.where(F.col("line").endswith(" ")).count() == 300
     assert logs.read_listens(lines).count() == 300
     assert len(list((tmp_path / "gen").glob("part-*"))) == 3
+    direct = generate.generate_table(spark, fields, 300, num_partitions=4)
+    again = generate.write_generated(direct, fields, str(tmp_path / "gen4"), 4)
+    assert len(list((tmp_path / "gen4").glob("part-*"))) == 4
+    assert sorted(r.line for r in text.read_log_lines(spark, again).collect()) == sorted(
+        r.line for r in lines.collect())
 
 
 def test_replicate_copies_every_row(spark):
