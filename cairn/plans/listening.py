@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,17 +80,27 @@ def read_keyed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.read_keyed_text(spark, target)
 
 
-def apply_counter_batches(spark: SparkSession, batches: list[DataFrame], table_root: str) -> DataFrame:
+def apply_counter_batches(spark: SparkSession, batches: list[DataFrame], table_root: str,
+                          buckets: int | None = None) -> DataFrame:
     """Apply listen batches in order to a counter table kept as snapshots under ``table_root``.
 
     Every state is written as a new snapshot folder and the next batch reads
-    the previous one, so the table being read is never overwritten.
+    the previous one, so the table being read is never overwritten. Each
+    snapshot is an external catalog table bucketed on (user_id, track_id)
+    into ``buckets`` buckets (default: the shuffle partition count), so that
+    adding a batch shuffles only the batch, never the stored table, however
+    large the table has grown. Spark reuses the buckets only when there are
+    at least as many as shuffle partitions; with fewer it shuffles both sides.
     """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    run = uuid.uuid4().hex[:12]
     state = None
-    for n, batch in enumerate(batches):
-        snapshot = f"{table_root}/snapshot={n:06d}"
-        ops.upsert_counters(state, batch).write.mode("errorifexists").parquet(snapshot)
-        state = spark.read.parquet(snapshot)
+    for k, batch in enumerate(batches):
+        updated = ops.merge_listens(batch) if state is None else ops.add_counters(state, batch)
+        name = f"cairn_counters_{run}_{k:06d}"
+        (updated.write.mode("errorifexists").bucketBy(n, *ops.KEYS)
+         .option("path", f"{table_root}/snapshot={k:06d}").saveAsTable(name))
+        state = spark.table(name)
     if state is None:
         return spark.createDataFrame([], "user_id string, track_id string, local_plays bigint, radio_plays bigint, skips bigint")
     return state

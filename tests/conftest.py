@@ -16,6 +16,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", checkpoint)
+        .config("spark.sql.warehouse.dir", os.path.join(checkpoint, "warehouse"))
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )

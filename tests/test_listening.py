@@ -53,6 +53,20 @@ def test_upsert_over_any_split_equals_merge(spark, small_listens, tmp_path):
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, ops.merge_listens(small_listens).collect()))
 
 
+def test_counter_batches_add_up_and_never_shuffle_the_stored_table(spark, tmp_path):
+    rows = [("u1", "t1", 1, 0, 0)] * 3 + [("u2", "t1", 0, 2, 1), ("u1", "t2", 5, 5, 5), ("u1", "t1", 0, 0, 7)]
+    parts = [rows[:2], rows[2:4], rows[4:]]
+    batches = [spark.createDataFrame(p, LISTEN_SCHEMA) for p in parts]
+    stored = plans.apply_counter_batches(spark, batches, str(tmp_path / "counters"))
+    want = {}
+    for u, t, lp, rp, sk in rows:
+        old = want.get((u, t), (0, 0, 0))
+        want[(u, t)] = (old[0] + lp, old[1] + rp, old[2] + sk)
+    assert {(r.user_id, r.track_id): (r.local_plays, r.radio_plays, r.skips) for r in stored.collect()} == want
+    plan = ops.add_counters(stored, batches[0])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_top_k_shorter_than_k(small_listens):
     assert ops.hit_parade_top_k(small_listens, 10).count() == 4
     assert [r.track_id for r in ops.hit_parade_top_k(small_listens, 2).orderBy("rank").collect()] == ["t10", "t2"]
