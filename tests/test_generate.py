@@ -1,7 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
 from cairn.operators import generate
 from cairn.sources import logs, text
+from tests.oracle import assert_same_rows
 
 
 def test_generated_values_do_not_depend_on_partitioning(spark):
@@ -47,3 +49,11 @@ def test_quarantine_summary_accounts_for_every_line(spark, odd_dir):
         total = spark.read.parquet(f"{odd_dir}/{table}.parquet").count()
         assert sum(n for (t, _), n in summary.items() if t == table) == total
         assert any(t == table and reason is not None for (t, reason) in summary)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_summary_matches_reference_sql(spark, data_root, folder):
+    from cairn.plans.quality import QUARANTINE_SUMMARY_SQL, quarantine_summary
+
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(quarantine_summary(spark, data_dir), data_dir, QUARANTINE_SUMMARY_SQL)
