@@ -1,0 +1,45 @@
+"""Folders of Parquet files bucketed on key columns, readable as bucketed tables in any session.
+
+A bucketed write names every file after its bucket, but only the catalog
+knows that a folder is bucketed. Each folder is therefore registered as an
+external table under a name derived from its path: the session that writes
+it registers it while writing, and a later session (after a restart)
+registers the existing folder again with the same bucket spec. Joins and
+aggregations on the keys then read such a table bucket by bucket, without
+shuffling it.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Bucketing:
+    def __init__(self, keys: list[str], buckets: int, schema: str):
+        self.keys = keys
+        self.buckets = buckets
+        self.schema = schema
+
+    @staticmethod
+    def table_name(path: str) -> str:
+        return "cairn_bucketed_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:24]
+
+    def write(self, df: DataFrame, path: str) -> None:
+        """Write ``df`` as a new folder at ``path``, one file per bucket and task."""
+        (df.write.mode("errorifexists").bucketBy(self.buckets, *self.keys)
+         .option("path", path).saveAsTable(self.table_name(path)))
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        name = self.table_name(path)
+        if not spark.catalog.tableExists(name):
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            keys = ", ".join(f"`{k}`" for k in self.keys)
+            spark.sql(f"CREATE TABLE {name} ({self.schema}) USING parquet "
+                      f"CLUSTERED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{location}'")
+        return spark.table(name)
+
+    def forget(self, spark: SparkSession, path: str) -> None:
+        """Remove the catalog entry of a folder (the files are not touched)."""
+        spark.sql(f"DROP TABLE IF EXISTS {self.table_name(path)}")
