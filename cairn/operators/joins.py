@@ -23,10 +23,12 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
     """Keys holding at least ``min_share`` of the rows of ``df``.
 
     There can be at most ``1 / min_share`` of them, so the list brought back
-    to the driver has a fixed bound whatever the data size.
+    to the driver has a fixed bound whatever the data size. The total is a
+    plain count (a scan with no shuffle); only the per-key counts shuffle,
+    and they combine map-side.
     """
+    total = df.count()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n")).first()[0] or 0
     hot = counts.where(F.col(key).isNotNull() & (F.col("__n") >= F.lit(min_share * total)))
     return [r[0] for r in hot.select(key).limit(int(1 / min_share) + 1).collect()]
 

@@ -58,3 +58,19 @@ def test_hot_key_helpers_match_a_plain_window(spark):
 def test_matches_reference_sql(spark, data_root, query, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(query(spark, data_dir), data_dir, sql)
+
+
+def test_salted_join_equals_a_plain_join_with_a_hot_key(spark):
+    from cairn.operators.joins import hot_keys, skew_join
+
+    # "hot" holds a third of the rows; NULL keys are never hot and match nothing.
+    big_rows = [(i, "hot" if i % 3 == 0 else f"k{i % 11}" if i % 3 == 1 else None) for i in range(600)]
+    big = spark.createDataFrame(big_rows, "id bigint, key string")
+    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("k5", 4), ("nowhere", 5)], "key string, v bigint")
+    assert hot_keys(big, "key", min_share=0.2) == ["hot"]
+    for how in ("inner", "left"):
+        salted = skew_join(big, small, "key", how=how, salt_from="id", buckets=8, min_share=0.2)
+        got = sorted((r.id, r.v) for r in salted.select("b.id", "s.v").collect())
+        plain = big.join(small, "key", how)
+        want = sorted((r.id, r.v) for r in plain.select("id", "v").collect())
+        assert got == want
