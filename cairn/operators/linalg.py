@@ -325,11 +325,16 @@ def product(rows: DataFrame, pair_ids: DataFrame, tiled_above: int = TILED_PRODU
 
 
 def gram(rows: DataFrame) -> DataFrame:
-    """``Aᵀ A`` of each rectangular matrix: v(i, j) = Σ_t A[t][i] A[t][j], zeros included."""
-    cells = to_cells(rectangular(rows))
-    left = cells.select("matrix_id", F.col("i").alias("t"), F.col("j").alias("i"), F.col("v").alias("x"))
-    right = cells.select("matrix_id", F.col("i").alias("t"), F.col("j").alias("j"), F.col("v").alias("y"))
-    return left.join(right, ["matrix_id", "t"]).groupBy("matrix_id", "i", "j").agg(
+    """``Aᵀ A`` of each rectangular matrix: v(i, j) = Σ_t A[t][i] A[t][j], zeros included.
+
+    Row t contributes its own outer product A[t]ᵀ A[t], so every row expands
+    in the task that holds it and no cell is shuffled for a join; partial
+    aggregation then sends at most k² sums per task and matrix (k columns).
+    """
+    flat = rectangular(rows)
+    left = flat.select("matrix_id", "vec", F.posexplode("vec").alias("i", "x"))
+    products = left.select("matrix_id", "i", "x", F.posexplode("vec").alias("j", "y"))
+    return products.groupBy("matrix_id", F.col("i").cast("bigint").alias("i"), F.col("j").cast("bigint").alias("j")).agg(
         F.sum(F.col("x") * F.col("y")).cast("bigint").alias("v"))
 
 
