@@ -65,14 +65,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str):
 
 
 def spread(df):
-    """Round-robin ``df`` over the cluster's parallelism when its scan yields fewer splits.
+    """Hash-partition ``df`` over the cluster's parallelism when its scan yields fewer splits.
 
     A large input already arrives in many splits and is left alone (no
-    shuffle); a small one stored as a single block would otherwise be parsed by
-    one task while the other cores wait.
+    shuffle). A small one stored as a single block is spread so that the
+    stages after the scan use every core; Catalyst still evaluates filters in
+    the scan task. Hashing whole rows places each row by its content, so a
+    retried task receives the same rows without the local sort that a
+    round-robin spread needs for that.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target, *df.columns) if df.rdd.getNumPartitions() < target else df
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str):
