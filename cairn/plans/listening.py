@@ -124,11 +124,13 @@ def upsert_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_counters_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the counter table only if absent: a second load with other input changes nothing."""
+    """Create the counter table only if absent: a second load with other input (every counter
+    reset to zero) changes nothing, and the stored table is returned."""
     target = scratch_path(spark, "counters-once")
     merged = ops.merge_listens(listens(spark, data_dir))
     text.materialize_if_absent(merged, target)
-    return text.materialize_if_absent(merged.limit(0), target)
+    zeroed = merged.select(*ops.KEYS, *[F.lit(0).cast("bigint").alias(c) for c in ops.COUNTERS])
+    return text.materialize_if_absent(zeroed, target)
 
 
 def counter_table_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
