@@ -20,32 +20,62 @@ from pyspark.sql import functions as F
 from cairn.session import scratch_path
 
 SEQUENCE_TOKENS = 2048
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 800_000
+_PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+# Letters below this one are single characters in every normal form, and so are their lower-case forms.
+_COMPOSED_END = "\u0130"
+# Byte-level tokenizers write bytes that are not printable in Latin-1 as the characters from U+0100 on.
+_PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
 _PIECES_PER_BUCKET = 50_000
 
 
-class WordTokenizer:
-    """Token ids of whole texts, encoding every distinct space-separated word once.
+class WordTokenizer(dict):
+    """Token ids of whole texts; a mapping from words to ids that encodes each distinct word once.
 
-    Exact for tokenizers whose pre-tokenizer never joins text across a space.
+    Exact for tokenizers that ignore case and never join text across a space or from a letter to a
+    punctuation mark behind it; the constructor tries this on a few words and refuses others.
     """
 
     def __init__(self, definition: str):
+        super().__init__()
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids as little-endian unsigned 32-bit integers, one string of bytes per text."""
-        split = [(t or "").encode().replace(b"\n", b" ").split(b" ") for t in texts]
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = list(set().union(*split).difference(self._known)) if split else []
-        for word, found in zip(new, self._tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            ids = found.ids
-            self._known[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        self._model = self._tokenizer.model
+        self._plain = False
+        self._plain = all(self._model_ids(w) == self[w.encode()] for w in ("abcdefghijklm", "nopqrstuvwxyz", "\u00e0\u00e9\u00f1\u00f6\u00df"))
+        sample = "It's one, (two) three... FOUR?! five-six \u00c9t\u00e9."
+        if self.encode(sample) != self._ids(self._tokenizer.encode(sample, add_special_tokens=False).ids):
+            raise ValueError("this tokenizer's tokens depend on case or span words; encode whole texts instead")
+
+    @staticmethod
+    def _ids(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _model_ids(self, word: str) -> bytes:
+        """Ids of a lower-case word without the steps ahead of the model, which only spell out its bytes."""
+        return self._ids([x.id for x in self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))])
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word if b"<|" in word else word.rstrip(_PUNCTUATION)
+        text = word.decode()
+        if stem and stem != word:
+            ids = self[stem] + self[word[len(stem):]]
+        elif self._plain and text.isalpha() and max(text) < _COMPOSED_END:
+            ids = self._model_ids(text.lower())
+        else:
+            ids = self._ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers."""
+        if len(self) > _CACHED_WORDS:
+            self.clear()
+        data = (text or "").encode().replace(b"\n", b" ")
+        words = (data if b"<|" in data else data.lower()).split(b" ")  # special tokens keep their case
+        return b"".join(map(self.__getitem__, words))
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int = SEQUENCE_TOKENS,
@@ -66,7 +96,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int = SE
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
                 rows = [(doc_id, i, ids[at:at + width])
-                        for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(part["text"].to_pylist()))
+                        for doc_id, ids in zip(part["doc_id"].to_pylist(), map(tokenizer.encode, part["text"].to_pylist()))
                         for ids in [ids + end] for i, at in enumerate(range(0, len(ids), width))]
                 columns = {"doc_id": pa.array([r[0] for r in rows], part.schema.field("doc_id").type),
                            "piece": pa.array([r[1] for r in rows], pa.int32()),
