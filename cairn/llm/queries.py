@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import archives, extraction, lines, packing
+from cairn.llm import archives, contamination, extraction, lines, packing, quality
 from cairn.session import read_table, scratch_path
 
 
@@ -38,3 +38,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents kept by importance resampling towards those labelled good and harmless."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    kept = quality.resample(documents, read_table(spark, data_dir, "labels"))
+    return kept.select("doc_id", "source", "log_weight", "noisy_weight")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that occurs in a document."""
+    items = contamination.question_and_answer(read_table(spark, data_dir, "benchmark"))
+    return contamination.find_leaks(read_table(spark, data_dir, "documents"), items)

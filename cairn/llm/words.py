@@ -23,16 +23,16 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _SHIFT)
 
 
-def _letter_codes() -> np.ndarray:
+def _letter_codes(gaps: bytes) -> np.ndarray:
+    """A hash per byte, the same for both cases of A-Z and 0 for bytes between words."""
     codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
     codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
-    codes[list(_SPACES)] = 0
+    codes[list(gaps)] = 0
     return codes
 
 
-_CODES = _letter_codes()
-_IN_WORD = np.ones(256, dtype=bool)
-_IN_WORD[list(_SPACES)] = False
+_CODES = {True: _letter_codes(_SPACES),
+          False: _letter_codes(bytes(c for c in range(128) if not chr(c).isalnum()))}
 _powers: list[np.ndarray] = []
 
 
@@ -59,25 +59,61 @@ def utf8_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of a text column in order, and the n + 1 word offsets of its rows."""
-    data, at = utf8_column(column)
-    if not len(data):
-        return np.empty(0, dtype=np.uint64), np.zeros(len(at), dtype=np.int64)
-    inside = _IN_WORD[data]
+def _word_starts(data: np.ndarray, at: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Where words begin; no word goes on into the next row."""
+    inside = codes[data] != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     firsts = at[:-1][at[:-1] < at[1:]]
     begins[firsts] = inside[firsts]
-    starts = np.flatnonzero(begins)
+    return np.flatnonzero(begins)
+
+
+def word_hashes(column: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of a text column in order, and the n + 1 word offsets of its rows.
+
+    Without ``punctuation``, every ASCII character but letters and digits also ends a word.
+    """
+    (data, at), codes = utf8_column(column), _CODES[punctuation]
+    starts = _word_starts(data, at, codes) if len(data) else data
     if not len(starts):
         return np.empty(0, dtype=np.uint64), np.zeros(len(at), dtype=np.int64)
     powers, inverses = _power_tables(len(data))
-    terms = _CODES[data]
+    terms = codes[data]
     terms *= powers[:len(data)]
     return mix(np.add.reduceat(terms, starts) * inverses[starts]), np.searchsorted(starts, at)
 
 
+def _shape_flags() -> np.ndarray:
+    flags = np.full(256, 16, dtype=np.uint8)
+    flags[[c for c in range(128) if chr(c).islower()]] = 1
+    flags[[c for c in range(128) if chr(c).isupper()]] = 2
+    flags[[c for c in range(128) if chr(c).isdigit()]] = 4
+    flags[list(b".,;:!?'\"()-")] = 8
+    flags[128:] = 32
+    flags[list(_SPACES)] = 0
+    return flags
+
+
+_SHAPES = _shape_flags()
+SHAPES = 128
+
+
+def word_shapes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Per word, which kinds of characters it has and whether it repeats the word before, as a number
+    below ``SHAPES``; and the n + 1 word offsets of the rows.
+
+    The kinds are lower and upper case, digits, sentence punctuation, other ASCII and non-ASCII.
+    """
+    words, at = word_hashes(column)
+    if not len(words):
+        return np.empty(0, dtype=np.int64), at
+    data, rows = utf8_column(column)
+    shapes = np.bitwise_or.reduceat(_SHAPES[data], _word_starts(data, rows, _CODES[True])).astype(np.int64)
+    shapes[1:] |= (words[1:] == words[:-1]).astype(np.int64) << 6
+    return shapes, at
+
+
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     """Per row, the sorted distinct hashes of its ``width``-word shingles.
 
