@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import archives, contamination, extraction, lines, packing, quality
+from cairn.llm import archives, contamination, extraction, lines, overlap, packing, quality
 from cairn.session import read_table, scratch_path
 
 
@@ -51,3 +51,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that occurs in a document."""
     items = contamination.question_and_answer(read_table(spark, data_dir, "benchmark"))
     return contamination.find_leaks(read_table(spark, data_dir, "documents"), items)
+
+
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by nine tenths of shared three-word sequences."""
+    groups = overlap.overlap_components(read_table(spark, data_dir, "documents"), width=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")
