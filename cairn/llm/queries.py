@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import archives, contamination, extraction, lines, overlap, packing, quality
+from cairn.llm import archives, contamination, extraction, lines, overlap, packing, quality, vectors
 from cairn.session import read_table, scratch_path
 
 
@@ -57,3 +57,8 @@ def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by nine tenths of shared three-word sequences."""
     groups = overlap.overlap_components(read_table(spark, data_dir, "documents"), width=3, percent=90)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings grouped by cosines of 0.9 and more."""
+    return vectors.near_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.9)
