@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import archives, contamination, extraction, lines, overlap, packing, quality, vectors
+from cairn.llm import archives, contamination, extraction, lines, overlap, packing, personal, quality, vectors
 from cairn.session import read_table, scratch_path
 
 
@@ -62,3 +62,11 @@ def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings grouped by cosines of 0.9 and more."""
     return vectors.near_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.9)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by format, a digest of those spans, and all spans."""
+    found = personal.find_personal_data(read_table(spark, data_dir, "documents"))
+    counts = [personal.count_kind("base", kind).alias(f"n_{kind}") for kind in personal.FORMATS]
+    return found.select("doc_id", *counts, F.sha2(personal.span_text(F.col("base")), 256).alias("base_sha256"),
+                        personal.span_text(F.col("spans")).alias("spans"))
