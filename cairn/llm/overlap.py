@@ -119,8 +119,8 @@ def overlap_components(documents: DataFrame, width: int = 5, percent: int = 80)
     """Group the rows of ``documents`` (doc_id, text) linked by a Jaccard similarity of ``percent`` % or more.
 
     Sets hold the distinct ``width``-word sequences of the whole text, words being separated by white space and
-    compared without the case of A-Z; a shorter text is one sequence. Returns doc_id, text_hash, n_shingles and
-    component_id, the smallest doc_id that links lead to. A text without words (or null) has no n-grams and
+    compared without the case of A-Z; a shorter text is one sequence. Returns doc_id, text_hash, n_shingles,
+    component_id, the smallest doc_id that links lead to (a null one last), and component_hash, its text's hash. A text without words (or null) has no n-grams and
     forms its own group. Equal sets are one node of the computation, so copies cost no pairs. Repeated rows are
     returned each. Sets are told apart by 64-bit hashes.
     """
@@ -129,8 +129,8 @@ def overlap_components(documents: DataFrame, width: int = 5, percent: int = 80)
     _profiles(documents, width, percent).write.parquet(f"{root}/profiles")
     profiles = read("profiles")
     (profiles.where("n > 0").groupBy("node")
-     .agg(F.min(F.struct("doc_id", "text_hash")).alias("at"), F.min("doc_id").alias("lowest"), F.first("n").alias("n"),
-          F.first("rare").alias("rare")).write.parquet(f"{root}/nodes"))
+     .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("at"),
+          F.first("n").alias("n"), F.first("rare").alias("rare")).write.parquet(f"{root}/nodes"))
     nodes = read("nodes")
 
     cells = nodes.select(F.explode("rare").alias("gram"), "node", "n")
@@ -175,9 +175,27 @@ def overlap_components(documents: DataFrame, width: int = 5, percent: int = 80)
 
     close.union(inside).write.parquet(f"{root}/links")
     labels = connected_components(read("links"))
-    grouped = nodes.select("node", "lowest").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    lowest = grouped.groupBy("label").agg(F.min("lowest").alias("component_id"))
-    grouped.join(lowest, "label").select("node", "component_id").write.parquet(f"{root}/components")
+    grouped = nodes.select("node", "at").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    lowest = grouped.groupBy("label").agg(F.min("at").alias("first"))
+    grouped.join(lowest, "label").select("node", "first").write.parquet(f"{root}/components")
     known = profiles.select("doc_id", "text_hash", "node", F.col("n").alias("n_shingles"))
+    first = lambda name: F.when(F.col("n_shingles") == 0, F.col(name)).otherwise(F.col(f"first.{name}"))
     return known.join(read("components"), "node", "left").select(
-        "doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        "doc_id", "text_hash", "n_shingles", first("doc_id").alias("component_id"), first("text_hash").alias("component_hash"))
+
+
+def drop_overlapping(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one row of ``documents`` (doc_id, text, ...) of each group that ``overlap_components`` finds.
+
+    The row whose doc_id names the group stays, and one of its repeats. Texts without words all stay.
+    """
+    spark, root = documents.sparkSession, scratch_path(documents.sparkSession, "overlap-kept")
+    groups = overlap_components(documents, width, percent).where("n_shingles > 0")
+    named = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("component_hash"))
+    (groups.groupBy(F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__hash"))
+     .agg(F.max(named).alias("first"), F.count("*").alias("copies")).where("not first or copies > 1")
+     .write.parquet(f"{root}/extra"))
+    extra = spark.read.parquet(f"{root}/extra")
+    same = documents["doc_id"].eqNullSafe(F.col("__doc")) & (F.xxhash64(documents["text"]) == F.col("__hash"))
+    repeated = documents.join(extra.where("first").drop("first", "copies"), same).dropDuplicates(["__doc", "__hash"])
+    return documents.join(extra, same, "left_anti").union(repeated.select(*documents.columns))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import archives, contamination, extraction, lines, overlap, packing, personal, quality, vectors
+from cairn.llm import archives, contamination, extraction, language, lines, overlap, packing, personal, quality, vectors
 from cairn.session import read_table, scratch_path
 
 
@@ -70,3 +70,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [personal.count_kind("base", kind).alias(f"n_{kind}") for kind in personal.FORMATS]
     return found.select("doc_id", *counts, F.sha2(personal.span_text(F.col("base")), 256).alias("base_sha256"),
                         personal.span_text(F.col("spans")).alias("spans"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, with text models trained on the labelled documents."""
+    languages, model = language.train(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+    return language.identify(read_table(spark, data_dir, "pages"), languages, model)
