@@ -63,7 +63,7 @@ def merge_track_stats(spark, args):
 
 def hit_parade(spark, args):
     ranked = listening.hit_parade(_listens(spark, args.input))
-    text.write_keyed_text(ranked.withColumn("rank", F.lpad(F.col("rank").cast("string"), 12, "0")), "rank",
+    text.write_keyed_text(ranked.withColumn("rank", F.format_string("%012d", "rank")), "rank",
                           ["track_id", "listeners", "score"], _fresh(spark, args.output), single_file=args.single_file)
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 # Trailing white space that log writers leave behind: spaces, tabs and CR.
 TRAILING_BLANKS = r"[ \t\r]+$"
-UNSIGNED = r"^[0-9]+$"
-MINUTE_TEXT = r"^[0-9]{2}_[0-9]{2}_[0-9]{4}_[0-9]{2}_[0-9]{2}$"
+UNSIGNED = r"^[0-9]+\z"
+MINUTE_TEXT = r"^[0-9]{2}_[0-9]{2}_[0-9]{4}_[0-9]{2}_[0-9]{2}\z"
 MINUTE_FIELD = r"[0-9]{2}_[0-9]{2}_[0-9]{4}_[0-9]{2}_[0-9]{2}"
 # A finite decimal number: optional sign, digits with an optional fraction,
 # and an optional exponent, such as -0.5, 3, 1e-3 or 2.5E+4.
 NUMBER_FIELD = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-DECIMAL_NUMBER = f"^{NUMBER_FIELD}$"
+DECIMAL_NUMBER = rf"^{NUMBER_FIELD}\z"
 
 
 def strip_line_end(line: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-INTEGER_TOKEN = r"^-?[0-9]+$"
+INTEGER_TOKEN = r"^-?[0-9]+\z"
 
 
 def set_of(matrix_id: Column) -> Column:

@@ -116,10 +116,12 @@ def upsert_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "counters")
     per_file = (logs.read_listens(read_lines(spark, data_dir, "listen_lines"))
                 .groupBy("file_name", *ops.KEYS).agg(*[F.sum(c).alias(c) for c in ops.COUNTERS]))
-    per_file.write.partitionBy("file_name").parquet(f"{root}/per-file")
-    files = sorted(n.split("=", 1)[1] for n in list_names(spark, f"{root}/per-file") if n.startswith("file_name="))
+    # The prefix keeps folder names from being read back as numbers or dates, and an empty name from a missing one.
+    named = per_file.withColumn("file", F.coalesce(F.concat(F.lit("f"), "file_name"), F.lit("none"))).drop("file_name")
+    named.write.partitionBy("file").parquet(f"{root}/per-file")
+    files = sorted(n.split("=", 1)[1] for n in list_names(spark, f"{root}/per-file") if n.startswith("file="))
     deltas = spark.read.parquet(f"{root}/per-file")
-    batches = [deltas.where(F.col("file_name") == unescape_path_name(f)).drop("file_name") for f in files]
+    batches = [deltas.where(F.col("file") == unescape_path_name(f)).drop("file") for f in files]
     return apply_counter_batches(spark, batches, f"{root}/table")
 
 

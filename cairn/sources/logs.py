@@ -32,10 +32,10 @@ QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 # Whole-line shapes: one anchored regular expression decides validity for the
 # common case, and the per-check reasons below run only for rejected lines.
-LISTEN_SHAPE = r"^[^ \t]+ [^ \t]+ [0-9]+ [0-9]+ [0-9]+$"
-SEARCH_SHAPE = rf"^{MINUTE_FIELD} [^ ]+ [^ ]+$"
-SALE_SHAPE = rf"^{MINUTE_FIELD} [^ ]+ [0-9]+ [^ ]+ [^ ]+$"
-POINT_SHAPE = rf"^{NUMBER_FIELD} {NUMBER_FIELD}$"
+LISTEN_SHAPE = r"^[^ \t]+ [^ \t]+ [0-9]+ [0-9]+ [0-9]+\z"
+SEARCH_SHAPE = rf"^{MINUTE_FIELD} [^ ]+ [^ ]+\z"
+SALE_SHAPE = rf"^{MINUTE_FIELD} [^ ]+ [0-9]+ [^ ]+ [^ ]+\z"
+POINT_SHAPE = rf"^{NUMBER_FIELD} {NUMBER_FIELD}\z"
 
 
 def _reason(valid: Column, *checks: tuple[Column, str]) -> Column:

@@ -18,6 +18,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty when it does not exist)."""
     fs, hpath = _fs_path(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cairn.sources.storage import path_exists
 
-SIGNED_INT = r"^-?[0-9]+$"
+SIGNED_INT = r"^-?[0-9]+\z"
 
 
 def keyed_text_line(key: str, values: list[str]):

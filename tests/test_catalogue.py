@@ -7,17 +7,17 @@ from tests.oracle import assert_same_rows
 
 @pytest.fixture
 def catalogue(spark):
-    rows = [("a", 10.5), ("b", 250.6), ("c", 90.0), ("d", 20.0), ("e", 35.0), ("f", 2.0)]
+    rows = [("a", 4.5), ("b", 64.25), ("c", 5.0), ("d", 100.0), ("e", 100.5)]
     return spark.createDataFrame(rows, "name string, price double")
 
 
 def test_range_discount_lookup(spark, catalogue):
-    assert ops.in_price_range(catalogue, 5, 100).count() == 4
+    assert ops.in_price_range(catalogue, 5, 100).count() == 3
     halved = dict(ops.discount(catalogue, 50).collect())
-    assert halved["a"] == 5.25 and halved["b"] == 125.3
-    assert dict(ops.discount(catalogue, 150).collect())["d"] == -10.0
+    assert halved["a"] == 2.25 and halved["b"] == 32.125
+    assert dict(ops.discount(catalogue, 150).collect())["d"] == -50.0
     names = spark.createDataFrame([("a",), ("zz",), ("a ",)], "name string")
-    assert dict(ops.lookup(catalogue, names).collect()) == {"a": 10.5, "zz": -1.0, "a ": -1.0}
+    assert dict(ops.lookup(catalogue, names).collect()) == {"a": 4.5, "zz": -1.0, "a ": -1.0}
 
 
 def test_replay_in_any_split_of_the_log(spark, catalogue):

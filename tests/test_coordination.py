@@ -22,15 +22,15 @@ def test_pubsub_small_case(spark):
 
 
 def test_membership_after_every_event(spark):
-    log = [(i, "join", f"m{i}", None, None) for i in range(10)]
-    log += [(10 + i, "leave", f"m{i}", None, None) for i in range(9)]
-    log += [(30, "leave", "ghost", None, None), (31, "join", "m9", None, None), (32, "join", "m0", None, None)]
+    log = [(2, "join", "ann", None, None), (3, "leave", "bob", None, None), (5, "join", "bob", None, None),
+           (6, "join", "ann", None, None), (8, "leave", "ann", None, None), (9, "leave", "ann", None, None),
+           (12, "join", "cyd", None, None), (15, "join", "ann", None, None)]
     ev = spark.createDataFrame(log, SCHEMA)
     history = {r.seq: (r.changed, r.n_members) for r in ops.member_count_history(ev).collect()}
-    assert history[9] == (True, 10) and history[18] == (True, 1)
-    assert history[30] == (False, 1) and history[31] == (False, 1) and history[32] == (True, 2)
-    assert sorted(map(tuple, ops.active_members(ev).collect())) == [("m0", 32), ("m9", 9)]
-    assert sorted(map(tuple, ops.active_members(ev, as_of=12).collect()))[:2] == [("m3", 3), ("m4", 4)]
+    assert history == {2: (True, 1), 3: (False, 1), 5: (True, 2), 6: (False, 2), 8: (True, 1), 9: (False, 1),
+                       12: (True, 2), 15: (True, 3)}
+    assert {r[0] for r in ops.active_members(ev).collect()} == {"ann", "bob", "cyd"}
+    assert {r[0] for r in ops.active_members(ev, as_of=9).collect()} == {"bob"}
 
 
 def test_hot_key_helpers_match_a_plain_window(spark):

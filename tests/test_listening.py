@@ -109,3 +109,18 @@ def test_ranking_by_file_matches_a_plain_sort_per_file(spark):
         ordered = sorted((r for r in rows if r[0] == f), key=lambda r: (-r[2], -r[3], r[1]))
         want.update({(f, r[1]): n for n, r in enumerate(ordered, start=1)})
     assert got == want
+
+
+def test_line_breaks_at_the_end_make_a_line_invalid(spark):
+    from cairn.sources import logs
+
+    lines = spark.createDataFrame([("1", 1, "u t 1 2 3"), ("1", 2, "u t 1 2 3\n")], "file_name string, line_no bigint, line string")
+    assert [r.line_no for r in logs.read_listens(lines).collect()] == [1]
+
+
+def test_file_names_that_look_alike_as_numbers_count_once_each(spark, tmp_path):
+    from cairn.plans import listening
+
+    rows = [("1", 1, "u t 1 0 0"), ("01", 1, "u t 10 0 0"), ("", 1, "u t 100 0 0")]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(str(tmp_path / "listen_lines.parquet"))
+    assert [r.local_plays for r in listening.upsert_counters(spark, str(tmp_path)).collect()] == [111]

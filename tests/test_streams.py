@@ -159,3 +159,14 @@ def test_counter_snapshots_stay_bucketed_for_a_new_session(spark, tmp_path):
     added = listen_ops.add_counters(stored, batch)
     assert added._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted(map(tuple, added.collect())) == [("u1", "t1", 6, 2, 3), ("u2", "t1", 0, 0, 1), ("u3", "t2", 1, 1, 1)]
+
+
+def test_a_table_in_a_folder_of_part_files_is_read_as_a_stream(spark, tmp_path):
+    from cairn.streaming.replay import stream_table
+
+    spark.range(90).repartition(3).write.parquet(str(tmp_path / "numbers.parquet"))
+    stream = stream_table(spark, str(tmp_path), "numbers", max_files_per_trigger=1)
+    query = (stream.writeStream.format("memory").queryName("folder_numbers").trigger(availableNow=True)
+             .option("checkpointLocation", str(tmp_path / "state")).start())
+    query.awaitTermination()
+    assert sorted(r.id for r in spark.table("folder_numbers").collect()) == list(range(90))
