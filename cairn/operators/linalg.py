@@ -19,6 +19,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators import regression, tiles
+
 log = logging.getLogger(__name__)
 
 INTEGER_TOKEN = r"^-?[0-9]+\z"
@@ -207,89 +209,27 @@ def transpose_cells(rows: DataFrame) -> DataFrame:
     return cells.select("matrix_id", F.col("j").alias("i"), F.col("i").alias("j"), "v")
 
 
-def multiply(rows: DataFrame, pair_ids: DataFrame) -> DataFrame:
-    """``A x B`` for each (left, right) pair where neither is ragged and A's row length is B's row count.
-
-    Cells of A at column t meet cells of B at row t; products are summed per
-    output cell with partial aggregation before the shuffle. Every output cell
-    is produced, zeros included.
-    """
-    shapes = shape(rows)
-    a_shape = shapes.select(F.col("matrix_id").alias("left_id"), F.col("n_cols").alias("a_cols"),
-                            F.col("ragged").alias("a_ragged"))
-    b_shape = shapes.select(F.col("matrix_id").alias("right_id"), F.col("n_rows").alias("b_rows"),
-                            F.col("ragged").alias("b_ragged"))
-    ok = (pair_ids.join(a_shape, "left_id").join(b_shape, "right_id")
-          .where(~F.col("a_ragged") & ~F.col("b_ragged") & (F.col("a_cols") == F.col("b_rows")))
-          .select("left_id", "right_id"))
-    cells = to_cells(rows)
-    a = cells.select(F.col("matrix_id").alias("left_id"), "i", F.col("j").alias("t"), F.col("v").alias("av"))
-    b = cells.select(F.col("matrix_id").alias("right_id"), F.col("i").alias("t"), "j", F.col("v").alias("bv"))
-    joined = a.join(ok, "left_id").join(b, ["right_id", "t"])
-    return joined.groupBy("left_id", "right_id", "i", "j").agg(
-        F.sum(F.col("av") * F.col("bv")).cast("bigint").alias("v"))
+def _complete_shapes(rows: DataFrame) -> DataFrame:
+    """Rows and columns of the matrices that are not ragged and lack no row."""
+    size = F.size("vec").cast("bigint")
+    return (rows.groupBy("matrix_id")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.max("i").alias("last"), F.min("i").alias("first"),
+                 F.min(size).alias("n_cols"), F.max(size).alias("most"))
+            .where("n_cols = most and first = 0 and last = n_rows - 1").select("matrix_id", "n_rows", "n_cols"))
 
 
 def _conforming_products(rows: DataFrame, pair_ids: DataFrame) -> DataFrame:
-    shapes = shape(rows)
-    a_shape = shapes.select(F.col("matrix_id").alias("left_id"), F.col("n_cols").alias("a_cols"),
-                            F.col("ragged").alias("a_ragged"))
-    b_shape = shapes.select(F.col("matrix_id").alias("right_id"), F.col("n_rows").alias("b_rows"),
-                            F.col("n_cols").alias("b_cols"), F.col("ragged").alias("b_ragged"))
-    return (pair_ids.join(a_shape, "left_id").join(b_shape, "right_id")
-            .where(~F.col("a_ragged") & ~F.col("b_ragged") & (F.col("a_cols") == F.col("b_rows")))
-            .select("left_id", "right_id", "a_cols", "b_cols"))
-
-
-def multiply_blocked(rows: DataFrame, pair_ids: DataFrame, block: int = 128) -> DataFrame:
-    """``A x B`` by tiles, for large dense matrices; the same cells as ``multiply``.
-
-    A is cut into blocks of ``block`` rows and B into blocks of ``block``
-    columns. Each pair of a row block and a column block meets once and is
-    multiplied with NumPy inside its task, so the work is n·p/block² tile
-    products instead of n·k·p joined cells. Products run in 64-bit integers
-    when the largest possible sum fits, and in exact Python integers otherwise;
-    a cell that does not fit in 64 bits raises, as the cell-level join does.
-    """
-    ok = _conforming_products(rows, pair_ids)
-    a = rows.select(F.col("matrix_id").alias("left_id"), "i", "vec").join(ok.select("left_id", "right_id"), "left_id")
-    a_blocks = a.groupBy("left_id", "right_id", F.floor(F.col("i") / block).alias("bi")).agg(
-        F.collect_list(F.struct("i", "vec")).alias("a_rows"))
-    b = rows.select(F.col("matrix_id").alias("right_id"), F.col("i").alias("t"), "vec").join(
-        ok.select("right_id", "b_cols").distinct(), "right_id")
-    n_blocks = F.ceil(F.col("b_cols") / block).cast("int")
-    b_parts = b.select("right_id", "t", "vec", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("bj"))
-    b_blocks = b_parts.groupBy("right_id", "bj").agg(
-        F.collect_list(F.struct("t", F.slice("vec", F.col("bj") * block + 1, block).alias("part"))).alias("b_rows"))
-    tiles = a_blocks.join(b_blocks, "right_id")
-
-    def multiply_tiles(batches):
-        import numpy as np
-        import pandas as pd
-
-        for pdf in batches:
-            out = []
-            for left_id, right_id, bj, a_rows, b_rows in zip(pdf.left_id, pdf.right_id, pdf.bj, pdf.a_rows, pdf.b_rows):
-                a_sorted = sorted(a_rows, key=lambda r: r["i"])
-                b_sorted = sorted(b_rows, key=lambda r: r["t"])
-                a_mat = np.array([r["vec"] for r in a_sorted], dtype=np.int64)
-                b_mat = np.array([r["part"] for r in b_sorted], dtype=np.int64)
-                bound = int(np.abs(a_mat).max(initial=0)) * int(np.abs(b_mat).max(initial=0)) * a_mat.shape[1]
-                if bound < 2 ** 63:
-                    c = a_mat @ b_mat
-                else:
-                    c = a_mat.astype(object) @ b_mat.astype(object)
-                    if c.size and max(abs(int(x)) for x in c.reshape(-1)) >= 2 ** 63:
-                        raise OverflowError(f"{left_id} x {right_id}: a cell does not fit in 64 bits")
-                rows_i = np.repeat([r["i"] for r in a_sorted], c.shape[1])
-                cols_j = np.tile(np.arange(c.shape[1], dtype=np.int64) + int(bj) * block, c.shape[0])
-                out.append(pd.DataFrame({"left_id": left_id, "right_id": right_id, "i": rows_i.astype(np.int64),
-                                         "j": cols_j, "v": c.reshape(-1).astype(np.int64)}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    return tiles.select("left_id", "right_id", "bj", "a_rows", "b_rows").mapInPandas(
-        multiply_tiles, "left_id string, right_id string, i bigint, j bigint, v bigint")
+    shapes = _complete_shapes(rows)
+    a_shape = shapes.toDF("left_id", "a_rows", "a_cols")
+    b_shape = shapes.toDF("right_id", "b_rows", "b_cols")
+    return (pair_ids.join(a_shape, "left_id").join(b_shape, "right_id").where("a_cols = b_rows")
+            .select("left_id", "right_id", "a_rows", "a_cols", "b_cols"))
+
+
+def multiply(rows: DataFrame, pair_ids: DataFrame, tile: int = tiles.TILE, stretch: int = tiles.STRETCH) -> DataFrame:
+    """``A x B`` for each (left, right) pair where neither is ragged or lacks rows and A's row length is B's
+    row count. Every output cell is produced, zeros included; one that does not fit 64 bits fails the job."""
+    return tiles.multiply(rows, _conforming_products(rows, pair_ids), tile, stretch)
 
 
 def multiply_mismatched(rows: DataFrame, pair_ids: DataFrame) -> DataFrame:
@@ -298,44 +238,20 @@ def multiply_mismatched(rows: DataFrame, pair_ids: DataFrame) -> DataFrame:
     return pair_ids.join(ok, ["left_id", "right_id"], "left_anti")
 
 
-# Multiply-adds (n * k * p) above which a product is computed by tiles instead
-# of cell by cell: the cell-level join emits one row per multiply-add.
-TILED_PRODUCT_WORK = 50_000_000
+def gram(rows: DataFrame, tile: int = tiles.TILE, stretch: int = tiles.STRETCH) -> DataFrame:
+    """``A^T A`` of each complete, rectangular matrix: v(i, j) = sum over t of A[t][i] A[t][j], zeros included."""
+    return tiles.gram(rows, _complete_shapes(rows), tile, stretch)
 
 
-def product(rows: DataFrame, pair_ids: DataFrame, tiled_above: int = TILED_PRODUCT_WORK,
-            block: int = 128) -> DataFrame:
-    """``A x B`` for each pair, choosing per pair between the cell-level join and tiles.
+def least_squares(rows: DataFrame, pair_ids: DataFrame) -> DataFrame:
+    """For each pair (A, C) with equally many rows, the X that makes the squares of all cells of A X - C smallest.
 
-    Small products go through ``multiply``, whose joined rows are the
-    multiply-adds themselves; a pair whose n * k * p exceeds ``tiled_above``
-    goes through ``multiply_blocked``, which moves n * p / block² tiles
-    instead. Both give exactly the same cells. Only the per-pair sizes (one
-    row per pair) are inspected to decide whether any pair needs tiles.
-    """
-    a_rows = shape(rows).select(F.col("matrix_id").alias("left_id"), F.col("n_rows").alias("a_rows"))
-    work = _conforming_products(rows, pair_ids).join(a_rows, "left_id").select(
-        "left_id", "right_id",
-        (F.col("a_rows").cast("double") * F.col("a_cols").cast("double") * F.col("b_cols").cast("double")).alias("work"))
-    large = work.where(F.col("work") > F.lit(float(tiled_above))).select("left_id", "right_id")
-    if large.isEmpty():
-        return multiply(rows, pair_ids)
-    small = pair_ids.join(large, ["left_id", "right_id"], "left_anti")
-    return multiply(rows, small).unionByName(multiply_blocked(rows, large, block))
-
-
-def gram(rows: DataFrame) -> DataFrame:
-    """``Aᵀ A`` of each rectangular matrix: v(i, j) = Σ_t A[t][i] A[t][j], zeros included.
-
-    Row t contributes its own outer product A[t]ᵀ A[t], so every row expands
-    in the task that holds it and no cell is shuffled for a join; partial
-    aggregation then sends at most k² sums per task and matrix (k columns).
+    Ragged matrices, those lacking rows, and an A with linearly dependent columns give no rows.
     """
-    flat = rectangular(rows)
-    left = flat.select("matrix_id", "vec", F.posexplode("vec").alias("i", "x"))
-    products = left.select("matrix_id", "i", "x", F.posexplode("vec").alias("j", "y"))
-    return products.groupBy("matrix_id", F.col("i").cast("bigint").alias("i"), F.col("j").cast("bigint").alias("j")).agg(
-        F.sum(F.col("x") * F.col("y")).cast("bigint").alias("v"))
+    shapes = _complete_shapes(rows)
+    ok = (pair_ids.join(shapes.toDF("left_id", "a_rows", "k"), "left_id")
+          .join(shapes.toDF("right_id", "c_rows", "m"), "right_id").where("a_rows = c_rows").select("left_id", "right_id"))
+    return regression.least_squares(_paired_rows(rows, ok))
 
 
 def to_text(rows: DataFrame) -> DataFrame:

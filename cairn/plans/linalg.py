@@ -7,12 +7,13 @@ from a in one cell), e (a with other spacing) and r (a with one short row).
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import linalg as ops
-from cairn.session import read_table, scratch_path
+from cairn.session import read_table, scratch_path, spread
 from cairn.sources.text import read_text_numbered
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,29 @@ def matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.read_matrices(read_table(spark, data_dir, "matrix_lines"))
 
 
+def stored_rows(spark: SparkSession, data_dir: str, table: str = "matrix_lines") -> DataFrame:
+    """Matrix rows parsed once into a table of their own, for jobs that read them several times."""
+    path = scratch_path(spark, "matrix-rows")
+    ops.read_matrices(spread(read_table(spark, data_dir, table))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def report_pairs(pairs: DataFrame, problem: str) -> None:
+    """Store the pairs that a job leaves out in a table of their own and log how many there are and where."""
+    spark, path = pairs.sparkSession, scratch_path(pairs.sparkSession, "rejected-pairs")
+    pairs.write.parquet(path)
+    found = spark.read.parquet(path).count()
+    if found:
+        log.error("%d pairs %s; they are listed in %s", found, problem, path)
+
+
+def _wanted_pairs(lines: DataFrame, left: str, right: str) -> DataFrame:
+    """The (left, right) pair of every set that has either member, whether or not the other is there."""
+    set_id = ops.set_of(F.col("matrix_id"))
+    sets = lines.where(ops.member_of(F.col("matrix_id")).isin(left, right)).select(set_id.alias("set_id")).distinct()
+    return sets.select(F.concat("set_id", F.lit(left)).alias("left_id"), F.concat("set_id", F.lit(right)).alias("right_id"))
+
+
 def vector_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.read_vectors(read_table(spark, data_dir, "matrix_lines"))
 
@@ -55,11 +79,9 @@ def matrix_equals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_add(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = matrix_rows(spark, data_dir)
+    rows = stored_rows(spark, data_dir)
     pairs = ops.member_pairs(rows, [("a", "c"), ("a", "r")])
-    bad = [tuple(r) for r in ops.mismatched_pairs(rows, pairs).collect()]
-    if bad:
-        log.error("shapes differ, not added: %s", bad)
+    report_pairs(ops.mismatched_pairs(rows, pairs), "differ in shape and were not added")
     return ops.add(rows, pairs)
 
 
@@ -68,17 +90,34 @@ def matrix_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = matrix_rows(spark, data_dir)
+    rows = stored_rows(spark, data_dir)
     pairs = ops.member_pairs(rows, [("a", "b")])
-    bad = [tuple(r) for r in ops.multiply_mismatched(rows, pairs).collect()]
-    if bad:
-        log.error("shapes do not conform, not multiplied: %s", bad)
-    return ops.product(rows, pairs)
+    report_pairs(ops.multiply_mismatched(rows, pairs), "do not conform and were not multiplied")
+    return ops.multiply(rows, pairs)
+
+
+def matrix_multiply_large(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products of large matrices (table ``large_matrix_lines``), stored; the elapsed time is logged."""
+    start, rows = time.perf_counter(), stored_rows(spark, data_dir, "large_matrix_lines")
+    pairs = _wanted_pairs(read_table(spark, data_dir, "large_matrix_lines"), "a", "b")
+    report_pairs(ops.multiply_mismatched(rows, pairs), "do not conform and were not multiplied")
+    path = scratch_path(spark, "large-product")
+    ops.multiply(rows, pairs).write.parquet(path)
+    log.info("large products took %.3f s", time.perf_counter() - start)
+    return spark.read.parquet(path)
 
 
 def matrix_gram(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = matrix_rows(spark, data_dir).where(ops.member_of(F.col("matrix_id")) == "a")
-    return ops.gram(rows)
+    return ops.gram(stored_rows(spark, data_dir).where(ops.member_of(F.col("matrix_id")) == "a"))
+
+
+def least_squares_solve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each matrix c fitted by the columns of matrix a of its set; pairs without a unique solution are reported."""
+    pairs, path = _wanted_pairs(read_table(spark, data_dir, "matrix_lines"), "a", "c"), scratch_path(spark, "least-squares")
+    ops.least_squares(stored_rows(spark, data_dir), pairs).write.parquet(path)
+    solved = spark.read.parquet(path)
+    report_pairs(pairs.join(solved, ["left_id", "right_id"], "left_anti"), "have no unique solution")
+    return solved
 
 
 def matrix_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +258,8 @@ WHERE right(x.matrix_id, 1) = 'a' AND s.min_cols = s.max_cols
 GROUP BY x.matrix_id, x.j, y.j
 """
 
+MATRIX_MULTIPLY_LARGE_SQL = MATRIX_MULTIPLY_SQL.replace("FROM matrix_lines", "FROM large_matrix_lines")
+
 MATRIX_TO_TEXT_SQL = ROWS_CTE + """
 SELECT matrix_id, i + 1 AS line_no, array_to_string(list_transform(vec, lambda x: CAST(x AS VARCHAR)), ' ') AS text FROM rows_
 """
