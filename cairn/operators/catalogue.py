@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.ordering import keyed_previous
+
 
 def in_price_range(catalogue: DataFrame, lo: float, hi: float) -> DataFrame:
     """Entries with ``lo <= price <= hi``."""
@@ -62,3 +64,16 @@ def replay(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
     latest = latest_changes(changes)
     kept = catalogue.select("name", "price").join(latest.select("name"), "name", "left_anti")
     return kept.unionByName(latest.where(F.col("action") == "store").select("name", "price"))
+
+
+def price_history(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row ``(name, from_seq, to_seq, price)`` per period in which a name is in the catalogue at one setting.
+
+    Stored entries begin with from_seq NULL; the latest period of a name has to_seq NULL. Rows are walked from
+    the last change to the first, spread by name and seq, so a name with very many changes fills many tasks.
+    """
+    first = catalogue.select("name", F.lit(None).cast("bigint").alias("seq"), F.lit("store").alias("action"), "price")
+    settings = first.unionByName(changes.where(F.col("action").isin("store", "remove")).select("name", "seq", "action", "price"))
+    newest_first = settings.withColumn("age", F.coalesce(-F.col("seq"), F.lit(2 ** 63 - 1)))
+    ended = keyed_previous(newest_first, "name", "age", ["seq"])
+    return ended.where("action = 'store'").select("name", F.col("seq").alias("from_seq"), F.col("prev_seq").alias("to_seq"), "price")

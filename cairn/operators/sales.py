@@ -7,7 +7,7 @@ sale. Revenue is a 64-bit sum of prices.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,22 @@ def best_seller_by_category(sales: DataFrame) -> DataFrame:
     counts = sales.groupBy("category", "product").agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("category").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("product"))).alias("b"))
     return best.select("category", F.col("b.product").alias("product"), (-F.col("b.neg_n")).cast("bigint").alias("n_sales"))
+
+
+def store_months(sales: DataFrame) -> DataFrame:
+    """Per store and calendar month: sales, revenue, share of all stores, change from the month before, best product.
+
+    A missing month before counts as no revenue. The best product has the most sales, the smallest name on a tie.
+    """
+    per_product = sales.groupBy("store", F.trunc("ts", "month").alias("month_start"), "product").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("revenue"))
+    months = per_product.groupBy("store", "month_start").agg(
+        F.sum("n").alias("n_sales"), F.sum("revenue").alias("revenue"),
+        F.min(F.struct((-F.col("n")).alias("n"), "product"))["product"].alias("best_product"))
+    chain = months.groupBy("month_start").agg(F.sum(F.col("revenue").cast("decimal(38,0)")).cast("double").alias("chain"))
+    earlier = Window.partitionBy("store").orderBy("month_start")
+    follows = F.lag("month_start").over(earlier) == F.add_months("month_start", -1)
+    before = F.when(follows, F.lag("revenue").over(earlier)).otherwise(0)
+    return months.withColumn("change", F.col("revenue") - before).join(chain, "month_start").select(
+        "store", "month_start", "n_sales", "revenue", F.try_divide(F.col("revenue"), F.col("chain")).alias("share"),
+        "change", "best_product")

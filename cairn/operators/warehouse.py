@@ -96,3 +96,26 @@ def compare_counts(**variants: DataFrame) -> DataFrame:
                                    *[c for c in result.columns if c != "k"], renamed[name])
     return result.select(F.col("k").alias("category_name"),
                          *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+
+
+def client_profiles(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per client: sales, distinct products, cents spent, favourite category name, first and last sale date.
+
+    Sales are counted per client and product before anything is joined, and a client's categories are counted
+    under their names. Ties for the favourite go to the smallest name; sales without a client are left out.
+    """
+    written = F.when(F.col("sale_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("sale_date"))
+    day = F.try_to_timestamp(written, F.lit("yyyy-MM-dd")).cast("date")
+    bought = sales.where("client_id is not null").groupBy("client_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min(day).alias("first"), F.max(day).alias("last"))
+    priced = (bought.join(products.select("product_id", "price", "category_id"), "product_id", "left")
+              .join(categories.select("category_id", "category_name"), "category_id", "left"))
+    per_category = priced.groupBy("client_id", "category_name").agg(
+        F.sum("n").alias("n"), F.count("product_id").alias("products"),
+        F.sum(F.coalesce(F.col("n") * F.col("price"), F.lit(0))).alias("spent"),
+        F.min("first").alias("first"), F.max("last").alias("last"))
+    liked = F.when(F.col("category_name").isNotNull(), F.struct((-F.col("n")).alias("n"), "category_name"))
+    return per_category.groupBy("client_id").agg(
+        F.sum("n").alias("n_sales"), F.sum("products").alias("n_products"), F.sum("spent").cast("bigint").alias("spent"),
+        F.min(liked)["category_name"].alias("favourite_category"),
+        F.min("first").alias("first_sale"), F.max("last").alias("last_sale"))

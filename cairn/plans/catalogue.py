@@ -54,6 +54,21 @@ def catalogue_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_snapshot(ops.replay(catalogue, changes), "catalogue-replayed")
 
 
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price of every product at any point of the change log."""
+    return ops.price_history(*_tables(spark, data_dir))
+
+
+PRICE_HISTORY_SQL = """
+WITH settings AS (
+  SELECT name, NULL::BIGINT AS seq, 'store' AS action, price FROM price_catalogue
+  UNION ALL SELECT name, seq, action, price FROM price_changes WHERE action IN ('store', 'remove')
+), ended AS (
+  SELECT *, lead(seq) OVER (PARTITION BY name ORDER BY seq NULLS FIRST) AS to_seq FROM settings
+)
+SELECT name, seq AS from_seq, to_seq, price FROM ended WHERE action = 'store'
+"""
+
 PRICE_RANGE_SQL = "SELECT name, price FROM price_catalogue WHERE price BETWEEN 5 AND 100"
 
 DISCOUNT_50_SQL = "SELECT name, price * ((100.0 - 50) / 100.0) AS price FROM price_catalogue"

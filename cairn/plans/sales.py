@@ -47,6 +47,10 @@ def write_pairs_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(target).select(F.col("value").alias("text"))
 
 
+def store_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.store_months(sales(spark, data_dir))
+
+
 SALES_CTE = r"""
 WITH cleaned AS (
   SELECT file_name, line_no, string_split(regexp_replace(line, '[ \t\r]+$', ''), ' ') AS f FROM purchase_lines
@@ -88,3 +92,18 @@ SELECT category, product, n_sales FROM (
   FROM sales GROUP BY category, product
 ) WHERE r = 1
 """
+
+STORE_MONTHS_SQL = SALES_CTE + """
+, months AS (
+  SELECT store, CAST(date_trunc('month', ts) AS DATE) AS month_start, count(*) AS n_sales, CAST(sum(price) AS BIGINT) AS revenue
+  FROM sales GROUP BY 1, 2
+), best AS (
+  SELECT store, CAST(date_trunc('month', ts) AS DATE) AS month_start, product,
+         row_number() OVER (PARTITION BY store, CAST(date_trunc('month', ts) AS DATE) ORDER BY count(*) DESC, product) AS r
+  FROM sales GROUP BY 1, 2, 3
+), chain AS (SELECT month_start, sum(revenue) AS total FROM months GROUP BY month_start)
+SELECT m.store, m.month_start, m.n_sales, m.revenue, m.revenue / nullif(CAST(c.total AS DOUBLE), 0) AS share,
+       m.revenue - coalesce(p.revenue, 0) AS change, b.product AS best_product
+FROM months m JOIN chain c USING (month_start) JOIN best b ON b.store = m.store AND b.month_start = m.month_start AND b.r = 1
+LEFT JOIN months p ON p.store = m.store AND p.month_start = m.month_start - INTERVAL 1 MONTH
+"""

@@ -75,6 +75,28 @@ def sales_per_category_all_ways(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.compare_counts(n_normalised=normalised, n_via_products=via_products, n_via_sales=via_sales)
 
 
+def client_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.client_profiles(*_tables(spark, data_dir))
+
+
+CLIENT_PROFILES_SQL = """
+WITH bought AS (
+  SELECT s.client_id, s.product_id, p.price, c.category_name,
+         CASE WHEN regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(sale_date AS DATE) END AS day
+  FROM sale_facts s LEFT JOIN products p ON s.product_id = p.product_id
+  LEFT JOIN categories c ON p.category_id = c.category_id WHERE s.client_id IS NOT NULL
+), liked AS (
+  SELECT client_id, category_name, row_number() OVER (PARTITION BY client_id ORDER BY count(*) DESC, category_name) AS r
+  FROM bought WHERE category_name IS NOT NULL GROUP BY client_id, category_name
+), totals AS (
+  SELECT client_id, count(*) AS n_sales, count(DISTINCT product_id) AS n_products,
+         CAST(coalesce(sum(price), 0) AS BIGINT) AS spent, min(day) AS first_sale, max(day) AS last_sale
+  FROM bought GROUP BY client_id
+)
+SELECT client_id, n_sales, n_products, spent, category_name AS favourite_category, first_sale, last_sale
+FROM totals LEFT JOIN (SELECT * FROM liked WHERE r = 1) USING (client_id)
+"""
+
 SCAN_COLUMNS_SQL = """
 SELECT sale_id, product_id, sale_date FROM sale_facts WHERE product_id IS NOT NULL OR sale_date IS NOT NULL
 """

@@ -128,23 +128,25 @@ def write_pairs_text(df: DataFrame, key: str, value: str, path: str) -> str:
 
 
 def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> str:
-    """Export a (integer, text) pair table as an uncompressed Hadoop sequence file.
+    """Export a (integer, text) pair table as an uncompressed Hadoop sequence file with 64-bit keys.
 
-    There is no DataFrame writer for sequence files, so the pairs go through
-    the RDD API; Spark writes each task's pairs to its own part file. PySpark
-    hands keys to Hadoop as 32-bit ``IntWritable`` when they fit in 32 bits and
-    as ``LongWritable`` otherwise, and one file holds one key class, so a
-    table mixing both ranges is refused before anything is written.
+    Each task writes its own part file inside the JVM, through Spark's typed writer for such files. A null key
+    or value fails the job, as the format has none.
     """
-    if path_exists(df.sparkSession, path):
+    spark = df.sparkSession
+    if path_exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
-    k = F.col(key).cast("bigint")
-    small = k.between(-(2 ** 31), 2 ** 31 - 1)
-    counts = df.agg(F.count_if(small).alias("small"), F.count_if(~small).alias("large")).first()
-    if counts["small"] and counts["large"]:
-        raise ValueError("keys both inside and outside the 32-bit range cannot share one sequence file")
-    pairs = df.select(k, F.col(value).cast("string")).rdd.map(tuple)
-    pairs.saveAsSequenceFile(path)
+    jvm = spark.sparkContext._jvm
+    encoders, tag, writable = jvm.org.apache.spark.sql.Encoders, jvm.scala.reflect.ClassTag, jvm.org.apache.spark.WritableFactory
+    refused = lambda what: F.raise_error(F.lit(f"a sequence file cannot hold a null {what}"))
+    pairs = df.select(F.coalesce(F.col(key).cast("bigint"), refused("key").cast("bigint")).alias("_1"),
+                      F.coalesce(F.col(value).cast("string"), refused("value").cast("string")).alias("_2"))
+    typed = getattr(pairs._jdf, "as")(encoders.tuple(encoders.LONG(), encoders.STRING())).rdd()
+    java_class = jvm.java.lang.Class.forName
+    jvm.org.apache.spark.rdd.RDD.rddToSequenceFileRDDFunctions(
+        typed, tag.apply(java_class("java.lang.Long")), tag.apply(java_class("java.lang.String")),
+        writable.longWritableFactory(), writable.stringWritableFactory(),
+    ).saveAsSequenceFile(path, jvm.scala.Option.empty())
     return path
 
 
