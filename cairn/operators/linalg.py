@@ -23,7 +23,7 @@ from cairn.operators import regression, tiles
 
 log = logging.getLogger(__name__)
 
-INTEGER_TOKEN = r"^-?[0-9]+\z"
+NOT_IN_INTEGERS = "[^0-9 -]"
 
 
 def set_of(matrix_id: Column) -> Column:
@@ -45,13 +45,14 @@ def parse_matrix_lines(lines: DataFrame) -> DataFrame:
     """
     trimmed = F.trim(F.col("line"))
     tokens = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " +", -1))
-    ok = F.forall(tokens, lambda t: t.rlike(INTEGER_TOKEN) & t.try_cast("bigint").isNotNull())
+    cells = tokens.try_cast("array<bigint>")
+    ok = ~F.col("line").rlike(NOT_IN_INTEGERS) & F.forall(cells, lambda v: v.isNotNull())
     return (
         lines.dropDuplicates(["matrix_id", "line_no"])
         .select(
             "matrix_id",
             (F.col("line_no") - 1).cast("bigint").alias("i"),
-            F.transform(tokens, lambda t: t.try_cast("bigint")).alias("vec"),
+            cells.alias("vec"),
             ok.alias("ok"),
         )
     )
@@ -59,7 +60,11 @@ def parse_matrix_lines(lines: DataFrame) -> DataFrame:
 
 def read_matrices(lines: DataFrame) -> DataFrame:
     """Matrix rows, leaving out every matrix that has a token which is not an integer."""
-    parsed = parse_matrix_lines(lines)
+    return accepted_matrices(parse_matrix_lines(lines))
+
+
+def accepted_matrices(parsed: DataFrame) -> DataFrame:
+    """Rows of the matrices that ``parse_matrix_lines`` found no fault in."""
     rejected = parsed.where(~F.col("ok")).select("matrix_id").distinct()
     return parsed.join(rejected, "matrix_id", "left_anti").select("matrix_id", "i", "vec")
 

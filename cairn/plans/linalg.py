@@ -26,8 +26,8 @@ def matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_rows(spark: SparkSession, data_dir: str, table: str = "matrix_lines") -> DataFrame:
     """Matrix rows parsed once into a table of their own, for jobs that read them several times."""
     path = scratch_path(spark, "matrix-rows")
-    ops.read_matrices(spread(read_table(spark, data_dir, table))).write.parquet(path)
-    return spark.read.parquet(path)
+    ops.parse_matrix_lines(spread(read_table(spark, data_dir, table))).write.parquet(path)
+    return ops.accepted_matrices(spark.read.parquet(path))
 
 
 def report_pairs(pairs: DataFrame, problem: str) -> None:
