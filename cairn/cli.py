@@ -68,13 +68,10 @@ def hit_parade(spark, args):
 
 
 def upsert_counters(spark, args):
-    """Apply each listen file of the input, in file name order, to the counter table under the output folder."""
-    from cairn.plans.listening import apply_counter_batches
+    """Store the counters of each listen file of the input as a batch of the counter table in the output folder."""
+    from cairn.plans.listening import store_counter_batches
 
-    listens = _listens(spark, args.input)
-    files = [r[0] for r in listens.select("file_name").distinct().orderBy("file_name").collect()]
-    apply_counter_batches(spark, [listens.where(F.col("file_name") == f) for f in files], _fresh(spark, args.output),
-                          buckets=args.buckets)
+    store_counter_batches(_listens(spark, args.input), _fresh(spark, args.output))
 
 
 def search_slot_stats(spark, args):
@@ -165,9 +162,6 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--value", default="value", help="write_sequence_file: text value column")
     parser.add_argument("--sliding", action="store_true", help="stream_top_hashtags: 14 s windows every 7 s")
     parser.add_argument("--follow", action="store_true", help="stream_top_hashtags: keep running for new files")
-    parser.add_argument("--buckets", type=int, default=None,
-                        help="upsert_counters: buckets per snapshot (default: the shuffle partition count; "
-                             "fewer than that makes each batch shuffle the stored table too)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")

@@ -138,22 +138,6 @@ def hit_parade_by_file(listens: DataFrame) -> DataFrame:
     return ranked.select("file_name", "rank", "track_id", "listeners", "score")
 
 
-def add_counters(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """``stored`` counters with one batch of listens added: known pairs summed, new pairs inserted.
-
-    The same table as ``upsert_counters``, built with a full outer join on the
-    two ids instead of a union and a regrouping. When ``stored`` is a table
-    bucketed on the ids, the join reads it bucket by bucket and only the
-    batch's own merged pairs are shuffled.
-    """
-    s = stored.select(*KEYS, *COUNTERS).alias("s")
-    i = merge_listens(batch).alias("i")
-    joined = s.join(i, KEYS, "full")
-    return joined.select(*KEYS, *[
-        (F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"i.{c}"), F.lit(0))).cast("bigint").alias(c)
-        for c in COUNTERS])
-
-
 def upsert_counters(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The counter table after adding one batch of listens: new pairs inserted, known pairs added to."""
     incoming = merge_listens(batch)

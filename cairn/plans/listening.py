@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import listening as ops
 from cairn.sources import logs, text
-from cairn.sources.storage import list_names, unescape_path_name
 from cairn.session import read_lines, read_table, scratch_path
 
 
@@ -80,49 +77,33 @@ def read_keyed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.read_keyed_text(spark, target)
 
 
-def apply_counter_batches(spark: SparkSession, batches: list[DataFrame], table_root: str,
-                          buckets: int | None = None) -> DataFrame:
-    """Apply listen batches in order to a counter table kept as snapshots under ``table_root``.
+def store_counter_batches(listens: DataFrame, table_root: str, parts: int = 16) -> DataFrame:
+    """Store the counters of every listen file as a batch of its own under the new folder ``table_root``.
 
-    Every state is written as a new snapshot folder and the next batch reads
-    the previous one, so the table being read is never overwritten. Each
-    snapshot is an external catalog table bucketed on (user_id, track_id)
-    into ``buckets`` buckets (default: the shuffle partition count), so that
-    adding a batch shuffles only the batch, never the stored table, however
-    large the table has grown. Spark reuses the buckets only when there are
-    at least as many as shuffle partitions; with fewer it shuffles both sides.
+    One pass over the log merges each file's lines per (user, track) pair; a batch holds only the pairs of its
+    file, in at most ``parts`` part files. Returns the table after the last batch (see ``counters_after``).
     """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    run = uuid.uuid4().hex[:12]
-    state = None
-    for k, batch in enumerate(batches):
-        updated = ops.merge_listens(batch) if state is None else ops.add_counters(state, batch)
-        name = f"cairn_counters_{run}_{k:06d}"
-        (updated.write.mode("errorifexists").bucketBy(n, *ops.KEYS)
-         .option("path", f"{table_root}/snapshot={k:06d}").saveAsTable(name))
-        state = spark.table(name)
-    if state is None:
-        return spark.createDataFrame([], "user_id string, track_id string, local_plays bigint, radio_plays bigint, skips bigint")
-    return state
+    per_file = listens.groupBy("file_name", *ops.KEYS).agg(*[F.sum(c).cast("bigint").alias(c) for c in ops.COUNTERS])
+    # The prefix keeps folder names from being read back as numbers or dates, and an empty name from a missing one.
+    named = per_file.withColumn("file", F.coalesce(F.concat(F.lit("f"), "file_name"), F.lit("none"))).drop("file_name")
+    spread_out = named.repartition("file", F.pmod(F.xxhash64(*ops.KEYS), F.lit(parts)))
+    spread_out.write.partitionBy("file").parquet(table_root)
+    return counters_after(listens.sparkSession, table_root)
 
 
-def upsert_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One batch per listen file, in ascending file name order, starting from an empty table.
+def counters_after(spark: SparkSession, table_root: str, file_name: str | None = None) -> DataFrame:
+    """The counter table once the batches up to ``file_name`` (default: all) are applied in file name order.
 
-    Each file's lines are first merged per pair in one pass over the log and
-    stored partitioned by file, so every step reads only its own file's
-    partition and the previous snapshot.
+    A state is the sum of the batches it includes, so applying one never rewrites what is stored.
     """
-    root = scratch_path(spark, "counters")
-    per_file = (logs.read_listens(read_lines(spark, data_dir, "listen_lines"))
-                .groupBy("file_name", *ops.KEYS).agg(*[F.sum(c).alias(c) for c in ops.COUNTERS]))
-    # The prefix keeps folder names from being read back as numbers or dates, and an empty name from a missing one.
-    named = per_file.withColumn("file", F.coalesce(F.concat(F.lit("f"), "file_name"), F.lit("none"))).drop("file_name")
-    named.write.partitionBy("file").parquet(f"{root}/per-file")
-    files = sorted(n.split("=", 1)[1] for n in list_names(spark, f"{root}/per-file") if n.startswith("file="))
-    deltas = spark.read.parquet(f"{root}/per-file")
-    batches = [deltas.where(F.col("file") == unescape_path_name(f)).drop("file") for f in files]
-    return apply_counter_batches(spark, batches, f"{root}/table")
+    schema = ", ".join([f"{k} string" for k in ops.KEYS] + [f"{c} bigint" for c in ops.COUNTERS] + ["file string"])
+    batches = spark.read.schema(schema).parquet(table_root)
+    return ops.merge_listens(batches if file_name is None else batches.where(F.col("file") <= "f" + file_name))
+
+
+def upsert_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counter table after one batch per listen file, starting from an empty table."""
+    return store_counter_batches(listens(spark, data_dir), scratch_path(spark, "counters"))
 
 
 def load_counters_once(spark: SparkSession, data_dir: str) -> DataFrame:

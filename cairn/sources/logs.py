@@ -176,6 +176,6 @@ def write_parsed(parsed: DataFrame, columns: list[str], target: str,
                  quarantine_columns: list[str] | None = None) -> tuple[str, str]:
     """Write the typed rows to ``target/valid`` and the rejects to ``target/quarantine``."""
     valid_path, bad_path = f"{target}/valid", f"{target}/quarantine"
-    valid_rows(parsed, columns).write.mode("overwrite").parquet(valid_path)
-    quarantined_rows(parsed, quarantine_columns).write.mode("overwrite").parquet(bad_path)
+    valid_rows(parsed, columns).write.mode("errorifexists").parquet(valid_path)
+    quarantined_rows(parsed, quarantine_columns).write.mode("errorifexists").parquet(bad_path)
     return valid_path, bad_path

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -35,8 +34,3 @@ def remove_path(spark: SparkSession, path: str) -> None:
     """Delete ``path`` recursively; callers pass only folders they created themselves in this run."""
     fs, hpath = _fs_path(spark, path)
     fs.delete(hpath, True)
-
-
-def unescape_path_name(name: str) -> str:
-    """The value behind a ``key=value`` folder name written by a partitioned write."""
-    return unquote(name)

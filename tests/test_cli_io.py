@@ -47,8 +47,13 @@ def test_sequence_file_round_trip(spark, tmp_path):
     big = spark.createDataFrame([(3_000_000_000, "x"), (-(2 ** 40), "y")], "k bigint, v string")
     path = text.write_sequence_file(big, "k", "v", str(tmp_path / "seq-big"))
     assert sorted(map(tuple, text.read_sequence_file(spark, path).collect())) == sorted(map(tuple, big.collect()))
-    with pytest.raises(ValueError):
-        text.write_sequence_file(df.unionByName(big), "k", "v", str(tmp_path / "seq-mixed"))
+    mixed = df.unionByName(big)
+    path = text.write_sequence_file(mixed, "k", "v", str(tmp_path / "seq-mixed"))
+    assert sorted(map(tuple, text.read_sequence_file(spark, path).collect())) == sorted(map(tuple, mixed.collect()))
+    header = next((tmp_path / "seq-mixed").glob("part-*")).read_bytes()[:80]
+    assert b"org.apache.hadoop.io.LongWritable" in header and b"org.apache.hadoop.io.Text" in header
+    with pytest.raises(Exception, match="null value"):
+        text.write_sequence_file(spark.sql("select 1L as k, cast(null as string) as v"), "k", "v", str(tmp_path / "seq-null"))
 
 
 def test_listen_quarantine_accounts_for_every_line(spark):

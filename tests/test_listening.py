@@ -47,24 +47,17 @@ def test_pair_keys_stay_separate(spark):
     assert ops.merge_listens(df).count() == 2
 
 
-def test_upsert_over_any_split_equals_merge(spark, small_listens, tmp_path):
-    first, second = small_listens.limit(2), small_listens.subtract(small_listens.limit(2))
-    stored = plans.apply_counter_batches(spark, [first, second], str(tmp_path / "counters"))
-    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, ops.merge_listens(small_listens).collect()))
-
-
-def test_counter_batches_add_up_and_never_shuffle_the_stored_table(spark, tmp_path):
-    rows = [("u1", "t1", 1, 0, 0)] * 3 + [("u2", "t1", 0, 2, 1), ("u1", "t2", 5, 5, 5), ("u1", "t1", 0, 0, 7)]
-    parts = [rows[:2], rows[2:4], rows[4:]]
-    batches = [spark.createDataFrame(p, LISTEN_SCHEMA) for p in parts]
-    stored = plans.apply_counter_batches(spark, batches, str(tmp_path / "counters"))
-    want = {}
-    for u, t, lp, rp, sk in rows:
-        old = want.get((u, t), (0, 0, 0))
-        want[(u, t)] = (old[0] + lp, old[1] + rp, old[2] + sk)
-    assert {(r.user_id, r.track_id): (r.local_plays, r.radio_plays, r.skips) for r in stored.collect()} == want
-    plan = ops.add_counters(stored, batches[0])._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+def test_counter_batches_add_up_file_by_file(spark, tmp_path):
+    schema = "file_name string, " + LISTEN_SCHEMA
+    rows = [("2", "u1", "t1", 1, 0, 0), ("2", "u1", "t1", 1, 0, 0), ("02", "u1", "t1", 0, 0, 7), ("", "u2", "t1", 0, 2, 1),
+            (None, "u1", "t2", 5, 5, 5), ("a/b=c", "u2", "t1", 1, 0, 0)]
+    root = str(tmp_path / "counters")
+    stored = plans.store_counter_batches(spark.createDataFrame(rows, schema), root)
+    assert sorted(map(tuple, stored.collect())) == [("u1", "t1", 2, 0, 7), ("u1", "t2", 5, 5, 5), ("u2", "t1", 1, 2, 1)]
+    early = plans.counters_after(spark, root, "02")
+    assert sorted(map(tuple, early.collect())) == [("u1", "t1", 0, 0, 7), ("u2", "t1", 0, 2, 1)]
+    with pytest.raises(Exception):
+        plans.store_counter_batches(spark.createDataFrame(rows, schema), root)
 
 
 def test_top_k_shorter_than_k(small_listens):

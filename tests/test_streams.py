@@ -142,25 +142,6 @@ def test_snapshots_written_in_this_run_are_pruned(spark, tmp_path):
     assert BatchFolders(str(tmp_path / "snap"), keep=2).latest(spark).count() == 1
 
 
-def test_counter_snapshots_stay_bucketed_for_a_new_session(spark, tmp_path):
-    from cairn.operators import listening as listen_ops
-
-    table = str(tmp_path / "table")
-    snapshots = state_tables.counter_snapshots(spark, table)
-    rows = [("u1", "t1", 1, 2, 3), ("u2", "t1", 0, 0, 1)]
-    first = spark.createDataFrame(rows, state_tables.COUNTER_SCHEMA)
-    snapshots.write(first, 0)
-    attempt = snapshots._complete_attempt(spark, 0)
-    # A restarted session has no catalog entry: forget it, then read the folder again.
-    snapshots.layout.forget(spark, attempt)
-    stored = state_tables.counter_snapshots(spark, table).latest(spark)
-    assert sorted(map(tuple, stored.collect())) == sorted(rows)
-    batch = spark.createDataFrame([("u1", "t1", 5, 0, 0), ("u3", "t2", 1, 1, 1)], state_tables.COUNTER_SCHEMA)
-    added = listen_ops.add_counters(stored, batch)
-    assert added._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
-    assert sorted(map(tuple, added.collect())) == [("u1", "t1", 6, 2, 3), ("u2", "t1", 0, 0, 1), ("u3", "t2", 1, 1, 1)]
-
-
 def test_a_table_in_a_folder_of_part_files_is_read_as_a_stream(spark, tmp_path):
     from cairn.streaming.replay import stream_table
 
