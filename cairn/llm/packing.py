@@ -33,7 +33,7 @@ _PIECES_PER_BUCKET = 50_000
 class WordTokenizer(dict):
     """Token ids of whole texts; a mapping from words to ids that encodes each distinct word once.
 
-    Exact for tokenizers that ignore case and never join text across a space or from a letter to a
+    Exact for tokenizers that ignore case and never join text across a space or from a letter or digit to a
     punctuation mark behind it; the constructor tries this on a few words and refuses others.
     """
 
@@ -45,7 +45,8 @@ class WordTokenizer(dict):
         self._model = self._tokenizer.model
         self._plain = False
         self._plain = all(self._model_ids(w) == self[w.encode()] for w in ("abcdefghijklm", "nopqrstuvwxyz", "\u00e0\u00e9\u00f1\u00f6\u00df"))
-        sample = "It's one, (two) three... FOUR?! five-six \u00c9t\u00e9."
+        sample = ("It's one, (two) three... FOUR?! five-six \u00c9t\u00e9. \u201chello\u201d, \u00abno\u00bb. so\u2026? 5\u20ac. 7%! "
+                  "\u0928\u092e\u0938\u094d\u0924\u0947! \u0130.")
         if self.encode(sample) != self._ids(self._tokenizer.encode(sample, add_special_tokens=False).ids):
             raise ValueError("this tokenizer's tokens depend on case or span words; encode whole texts instead")
 
@@ -60,7 +61,8 @@ class WordTokenizer(dict):
     def __missing__(self, word: bytes) -> bytes:
         stem = word if b"<|" in word else word.rstrip(_PUNCTUATION)
         text = word.decode()
-        if stem and stem != word:
+        # Behind other characters, such as a closing quote or a combining mark, punctuation belongs to one run with them.
+        if stem != word and (last := stem.decode()[-1:]).isalnum() and last < _COMPOSED_END:
             ids = self[stem] + self[word[len(stem):]]
         elif self._plain and text.isalpha() and max(text) < _COMPOSED_END:
             ids = self._model_ids(text.lower())
@@ -74,7 +76,8 @@ class WordTokenizer(dict):
         if len(self) > _CACHED_WORDS:
             self.clear()
         data = (text or "").encode().replace(b"\n", b" ")
-        words = (data if b"<|" in data else data.lower()).split(b" ")  # special tokens keep their case
+        # Special tokens keep their case, and so do letters before U+0300 to U+033F, as some compose in lower case only.
+        words = (data if b"<|" in data or b"\xcc" in data else data.lower()).split(b" ")
         return b"".join(map(self.__getitem__, words))
 
 

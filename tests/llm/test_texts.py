@@ -96,7 +96,8 @@ def test_word_by_word_token_ids_equal_those_of_whole_texts():
     with open(path, encoding="utf-8") as file:
         definition = file.read()
     plain, cached = Tokenizer.from_str(definition), packing.WordTokenizer(definition)
-    for text in ["", "It's A  test...\nÉté, (x)", "tab\there there 1,234.5%", "<|endoftext|> A<|ENDOFTEXT|>", "é İx"]:
+    for text in ["", "It's A  test...\nÉté, (x)", "tab\there there 1,234.5%", "<|endoftext|> A<|ENDOFTEXT|>", "é İx",
+                 "“Hello”, «no». so…? 5€. x²!", "नमस्ते! \u0958! İ. привет, 你好.", "J\u030c H\u0331."]:
         assert np.frombuffer(cached.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
