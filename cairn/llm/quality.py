@@ -10,6 +10,8 @@ vocabulary (say, insults) and form (markup debris, shouting, endless repetition)
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,10 +21,13 @@ from cairn.llm.tallies import merged_array
 from cairn.llm.words import SHAPES, word_hashes, word_shapes
 from cairn.session import scratch_path
 
+log = logging.getLogger(__name__)
+
 WORD_BUCKETS = 1 << 20
 EXAMPLES = 20_000
 PASSAGE = 20
 _ROWS = 512
+_STEPS, _LOWEST = 20, -20  # cuts tried per unit of log weight, and the lowest of them
 
 
 def ngram_buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,15 +52,50 @@ def _slices(batches):
             yield batch.slice(first, _ROWS)
 
 
-def example_ids(labels: DataFrame, limit: int = EXAMPLES) -> np.ndarray:
-    """At most ``limit`` doc_ids that ``labels`` (doc_id, quality, toxic) accepts, chosen by hash.
+def label_kinds(labels: DataFrame) -> DataFrame:
+    """What all rows of ``labels`` (doc_id, quality, toxic) say of a document: doc_id and kind.
 
-    A document is accepted if all of its labels say quality 1 and toxic 0; rows with a null count for nothing.
+    The kind is toxic if any label says so, else poor if any has quality 0, else clean. Rows with a null count
+    for nothing.
     """
     known = labels.where("doc_id is not null and quality is not null and toxic is not null")
-    accepted = known.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t")).where("q = 1 and t = 0")
-    rows = accepted.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(limit).collect()
-    return np.array([r.doc_id for r in rows], dtype=np.int64)
+    kind = F.when(F.max("toxic") > 0, "toxic").when(F.min("quality") < 1, "poor").otherwise("clean")
+    return known.groupBy("doc_id").agg(kind.alias("kind"))
+
+
+def split_examples(kinds: DataFrame, limit: int = EXAMPLES) -> tuple[np.ndarray, DataFrame]:
+    """At most ``limit`` clean doc_ids of ``kinds``, chosen by hash, to train on, and the rows held out from that.
+
+    At least a fifth of the clean documents is held out, unless there are fewer than five.
+    """
+    order = F.struct(F.xxhash64("doc_id").alias("hash"), F.col("doc_id").cast("long").alias("doc_id"))
+    rows = kinds.where("kind = 'clean'").select(order.alias("x")).orderBy("x").limit(limit + limit // 4 + 1).collect()
+    chosen = [r.x for r in rows[:min(limit, len(rows) - len(rows) // 5)]]
+    held_out = F.col("kind") != "clean"
+    if chosen:
+        last = F.struct(F.lit(chosen[-1].hash).cast("long").alias("hash"), F.lit(chosen[-1].doc_id).cast("long").alias("doc_id"))
+        held_out |= order > last
+    return np.array([x.doc_id for x in chosen], dtype=np.int64), kinds.where(held_out)
+
+
+def best_cut(weights: DataFrame, held_out: DataFrame) -> tuple[float, dict[str, float]] | None:
+    """The log weight that best parts clean from other documents, and the share of each kind below it.
+
+    ``weights`` has doc_id and log_weight, ``held_out`` doc_id and kind. The cut has the largest difference between the
+    share of toxic or of poor documents below it, whichever is smaller, and that of clean ones. It is never above
+    0, the weight of a text of which nothing is known. None if clean or rejected documents are missing.
+    """
+    cell = F.floor(F.greatest(F.least("log_weight", F.lit(0.0)), F.lit(float(_LOWEST))) * _STEPS)
+    counts: dict[str, np.ndarray] = {}
+    for row in weights.join(held_out, "doc_id").groupBy("kind", cell.alias("cell")).count().collect():
+        counts.setdefault(row.kind, np.zeros(1 - _LOWEST * _STEPS))[row.cell - _LOWEST * _STEPS] = row["count"]
+    if "clean" not in counts or len(counts) < 2:
+        return None
+    below = {kind: (np.cumsum(n) - n) / n.sum() for kind, n in counts.items()}
+    gain = np.min([share for kind, share in below.items() if kind != "clean"], axis=0) - below["clean"]
+    equal = np.flatnonzero(gain >= gain.max() - 1e-9)
+    at = equal[len(equal) // 2]
+    return float(at + _LOWEST * _STEPS) / _STEPS, {kind: float(share[at]) for kind, share in below.items()}
 
 
 def log_ratios(documents: DataFrame, examples: np.ndarray, prior: float = 2.0, margin: float = 1.0) -> np.ndarray:
@@ -131,25 +171,34 @@ def kth_largest(values: DataFrame, k: int, cells: int = 1024) -> float:
     return low
 
 
-def resample(documents: DataFrame, labels: DataFrame, min_log_weight: float = -2.0, temperature: float = 0.1,
+def resample(documents: DataFrame, labels: DataFrame, min_log_weight: float | None = None, temperature: float = 0.1,
              examples: int = EXAMPLES) -> DataFrame:
     """Sample the rows of ``documents`` (doc_id, text, ...) that look like those ``labels`` accept.
 
     As many rows are sampled as have a log importance weight of at least ``min_log_weight``; those with the
-    largest noisy weights are taken (rows tied with the last one as well). A ``temperature`` of 1 samples in
-    proportion to the weights, towards 0 it takes the best. At most ``examples`` labelled documents train the
-    target model; all documents train the raw one. Returns the columns of ``documents`` with log_weight and
-    noisy_weight (replacing columns of these names). Empty and null texts weigh 0 and so are kept; without
-    any accepted label nothing is known against a text and all rows are kept.
+    largest noisy weights are taken (rows tied with the last one as well). How far a rejected text falls depends on
+    the number of labels, so without a given ``min_log_weight`` labels held out from training set it (see
+    ``best_cut``), and the shares of toxic, poor and clean documents below it are logged. Labels of one kind
+    only set no cut, and all rows are kept. A ``temperature`` of 1 samples in proportion to the weights, towards 0
+    it takes the best. At most ``examples`` labelled documents train the target model; all documents train the raw
+    one. Returns the columns of ``documents`` with log_weight and noisy_weight (replacing columns of these names).
+    Empty and null texts weigh 0 and so are kept; without any accepted label nothing is known against a text and
+    all rows are kept.
     """
     spark, path = documents.sparkSession, scratch_path(documents.sparkSession, "importance")
-    chosen = example_ids(labels, examples)
+    chosen, held_out = split_examples(label_kinds(labels), examples)
     if not len(chosen):
         return documents.withColumns({"log_weight": F.lit(0.0), "noisy_weight": F.lit(0.0)})
     weighted = importance(documents.drop("noisy_weight"), log_ratios(documents, chosen))
     weighted = weighted.withColumn("noisy_weight", F.col("log_weight") + temperature * _gumbel("doc_id", "text"))
-    weighted.select("log_weight", "noisy_weight").write.parquet(path)
+    weighted.select("doc_id", "log_weight", "noisy_weight").write.parquet(path)
     weights = spark.read.parquet(path)
+    if min_log_weight is None:
+        cut = best_cut(weights, held_out)
+        if cut is None:
+            return weighted
+        min_log_weight, below = cut
+        log.info("documents below the cut of %.2f: %s", min_log_weight, ", ".join(f"{k} {v:.1%}" for k, v in sorted(below.items())))
     k = weights.where(F.col("log_weight") >= min_log_weight).count()
     if not k:
         return weighted.where(F.lit(False))

@@ -126,6 +126,19 @@ def test_resampling_drops_what_labels_reject(spark):
     assert quality.resample(documents, table.where("false")).count() == documents.count()
 
 
+def test_held_out_labels_set_the_cut_where_few_examples_make_weak_weights(spark):
+    # invented insult, one a text
+    good, rude = [(i, prose(i, 80)) for i in range(300)], [(2000 + i, prose(900 + i, 80) + " numbskull") for i in range(36)]
+    table = spark.createDataFrame([(i, 1, 0) for i, _ in good[::2]] + [(i, 1, 1) for i, _ in rude[::2]], "doc_id long, quality int, toxic int")
+    rows = quality.resample(frame(spark, good + rude), table).collect()
+    assert sum(r.doc_id < 2000 for r in rows) >= 290 and sum(r.doc_id >= 2000 for r in rows) <= 2
+    weights = spark.createDataFrame([(1, -0.5), (2, -0.1), (3, -3.0), (4, 1.0)], "doc_id long, log_weight double")
+    kinds = spark.createDataFrame([(1, "toxic"), (2, "clean"), (3, "poor"), (4, "clean")], "doc_id long, kind string")
+    cut, below = quality.best_cut(weights, kinds)
+    assert -0.5 < cut <= -0.1 and below == {"toxic": 1.0, "poor": 1.0, "clean": 0.0}
+    assert quality.best_cut(weights, kinds.where("kind = 'clean'")) is None
+
+
 @pytest.mark.parametrize("k", [1, 2, 5, 400])
 def test_kth_largest(spark, k):
     values = [round(random.random(), 2) for _ in range(400)]
