@@ -1,9 +1,9 @@
 """Find personal data by fixed formats and by the wording around them, with DataFrame functions only.
 
-Formats find the seeds: e-mail and IP addresses, card and phone numbers. The word in front of a seed together
-with its rough shape is a pattern. Patterns and the identifiers they occur with form a bipartite graph; in each
-round a pattern is worth the mean score of its identifiers and an identifier the best of its patterns.
-Patterns that stay near certain then mark identifiers that no format covers.
+Formats find the seeds: e-mail and IP addresses, card and phone numbers. The word in front of a whole seed is a
+pattern, whatever the seed looks like. Patterns and the identifiers they occur with form a bipartite graph; in
+each round a pattern is worth the mean score of its identifiers and an identifier the best of its patterns.
+Patterns that stay near certain then mark identifiers of any shape that no format covers.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-_IDENTIFIER = r"(?<![A-Za-z0-9@._%+-])(?=[A-Za-z@._%+-]*+[0-9])[A-Za-z0-9@._%+-]{5,}+(?<=[A-Za-z0-9])"
+# Ends with its last letter or digit, so not with the full stop of a sentence.
+_IDENTIFIER = r"(?<![A-Za-z0-9@._%+-])(?=[A-Za-z@._%+-]*+[0-9])(?:[@._%+-]*+[A-Za-z0-9]++)++"
+_SHORTEST = 5
 _FOUND = "array<struct<start:int,end:int,token:string,left:string>>"
 
 
@@ -67,17 +69,16 @@ def _valid(kind: str, token: Column) -> Column:
     return F.lit(True)
 
 
-def _pattern(left: Column, token: Column) -> Column:
-    """The word in front and the shape of the identifier: 9 for digits, a for letters, m for a mixture."""
-    shape = F.regexp_replace(F.regexp_replace(token, "[0-9]+", "9"), "[A-Za-z]+", "a")
-    word = F.lower(F.regexp_extract(left, r"([^\s]+)\s*[^\s\p{L}0-9]*$", 1))
-    return F.concat_ws(" ", word, F.regexp_replace(shape, "[a9]{3,}", "m"))
+def _pattern(left: Column) -> Column:
+    """The word in front, in lower case; empty if there is none."""
+    return F.lower(F.regexp_extract(left, r"([^\s]+)\s*[^\s\p{L}0-9]*$", 1))
 
 
-def _spans(number: int, kind: str) -> Column:
-    """The valid matches in the column ``kind`` as (start, kind number, end)."""
+def _seeds(number: int, kind: str) -> Column:
+    """The valid matches in the column ``kind`` as (start, kind number, end, token, left)."""
     return F.transform(F.filter(kind, lambda x: _valid(kind, x["token"])),
-                       lambda x: F.struct(x["start"].alias("start"), F.lit(number).alias("kind"), x["end"].alias("end")))
+                       lambda x: F.struct(x["start"].alias("start"), F.lit(number).alias("kind"), x["end"].alias("end"),
+                                          x["token"].alias("token"), x["left"].alias("left")))
 
 
 def count_kind(spans: str, kind: str) -> Column:
@@ -85,22 +86,23 @@ def count_kind(spans: str, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == number)).cast("long")
 
 
-def format_spans(documents: DataFrame) -> DataFrame:
-    """Per row doc_id, spans (start, end, kind number) of all valid format matches, and other identifiers."""
+def format_seeds(documents: DataFrame) -> DataFrame:
+    """Per row doc_id, seeds (all valid format matches in order), and identifiers, which may overlap them."""
     text = F.coalesce("text", F.lit(""))
     some = {"email": text.contains("@"), "phone": text.contains("+")}
     digit, none = text.rlike("[0-9]"), F.array().cast(_FOUND)
     raw = documents.select("doc_id", F.when(digit, _matches(text, _IDENTIFIER)).otherwise(none).alias("identifiers"), *(
         F.when(some.get(kind, digit), _matches(text, pattern)).otherwise(none).alias(kind) for kind, pattern in FORMATS.items()))
-    spans = [_spans(i, kind) for i, kind in enumerate(FORMATS)]
-    return raw.select("doc_id", F.array_sort(F.concat(*spans)).alias("spans"), "identifiers")
+    seeds = [_seeds(i, kind) for i, kind in enumerate(FORMATS)]
+    return raw.select("doc_id", F.array_sort(F.concat(*seeds)).alias("seeds"), "identifiers")
 
 
 def bootstrap(identifiers: DataFrame, rounds: int = 3, min_score: float = 0.9, min_identifiers: int = 5) -> DataFrame:
     """Patterns that nearly always stand before personal data: pattern and kind.
 
     ``identifiers`` (pattern, token, kind, null where no format matched) is a stored table. A pattern needs at
-    least ``min_identifiers`` different identifiers and a final score of at least ``min_score`` for its kind.
+    least ``min_identifiers`` different identifiers and a final score of at least ``min_score``; seeds of every
+    kind count for it, and its kind is the most frequent one among them.
     """
     spark, root = identifiers.sparkSession, scratch_path(identifiers.sparkSession, "patterns")
     edges = identifiers.groupBy("pattern", "token").agg(F.min("kind").alias("seed"))
@@ -108,7 +110,7 @@ def bootstrap(identifiers: DataFrame, rounds: int = 3, min_score: float = 0.9, m
     edges = spark.read.parquet(f"{root}/edges")
     kinds = edges.where("seed is not null").groupBy("pattern", F.col("seed").alias("kind")).count()
     best = kinds.groupBy("pattern").agg(F.max_by("kind", F.struct("count", -F.col("kind"))).alias("kind"))
-    graph = edges.join(best, "pattern").withColumn("score", F.when(F.col("seed") == F.col("kind"), 1.0).otherwise(0.0))
+    graph = edges.join(best.select("pattern"), "pattern").withColumn("score", F.when(F.col("seed").isNull(), 0.0).otherwise(1.0))
     for turn in range(rounds):
         graph.write.parquet(f"{root}/{turn}")
         graph = spark.read.parquet(f"{root}/{turn}")
@@ -117,10 +119,9 @@ def bootstrap(identifiers: DataFrame, rounds: int = 3, min_score: float = 0.9, m
             known = patterns.where((F.col("worth") >= min_score) & (F.col("size") >= min_identifiers))
             return known.join(best, "pattern").select("pattern", "kind")
         tokens = (graph.join(patterns.where(F.col("size") >= min_identifiers), "pattern")
-                  .groupBy("token", "kind").agg(F.max("worth").alias("worth")))
-        graph = (graph.join(tokens, ["token", "kind"], "left")
-                 .withColumn("score", F.when(F.col("seed") == F.col("kind"), 1.0)
-                             .when(F.col("seed").isNotNull(), 0.0).otherwise(F.coalesce("worth", "score"))).drop("worth"))
+                  .where("seed is null").groupBy("token").agg(F.max("worth").alias("worth")))
+        graph = (graph.join(tokens, "token", "left")
+                 .withColumn("score", F.when(F.col("seed").isNull(), F.coalesce("worth", "score")).otherwise(1.0)).drop("worth"))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -131,12 +132,18 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     exclusive. Null and empty texts have no spans; repeated rows are returned each.
     """
     spark, root = documents.sparkSession, scratch_path(documents.sparkSession, "personal-data")
-    format_spans(documents).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{root}/rows")
-    rows = spark.read.parquet(f"{root}/rows")
-    one = rows.select("row", "spans", F.explode("identifiers").alias("x"))
-    covering = F.filter("spans", lambda s: (s["start"] < F.col("x.end")) & (s["end"] > F.col("x.start")))
-    (one.select("row", F.col("x.start").alias("start"), F.col("x.end").alias("end"), F.col("x.token").alias("token"),
-                _pattern(F.col("x.left"), F.col("x.token")).alias("pattern"), F.get(covering, F.lit(0))["kind"].alias("kind"))
+    format_seeds(documents).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{root}/rows")
+    stored = spark.read.parquet(f"{root}/rows")
+    rows = stored.select("doc_id", "row", F.transform("seeds", lambda s: F.struct(s["start"], s["kind"], s["end"])).alias("spans"))
+
+    def entry(x, kind):
+        return F.struct(x["start"].alias("start"), x["end"].alias("end"), x["token"].alias("token"),
+                        _pattern(x["left"]).alias("pattern"), kind.cast("int").alias("kind"))
+
+    others = F.filter("identifiers", lambda x: (F.length(x["token"]) >= _SHORTEST) & ~F.exists(
+        "seeds", lambda s: (s["start"] < x["end"]) & (s["end"] > x["start"])))
+    entries = F.concat(F.transform("seeds", lambda s: entry(s, s["kind"])), F.transform(others, lambda x: entry(x, F.lit(None))))
+    (stored.select("row", F.explode(entries).alias("x")).select("row", "x.*").where("pattern <> ''")
      .write.parquet(f"{root}/identifiers"))
     identifiers = spark.read.parquet(f"{root}/identifiers")
     bootstrap(identifiers).write.parquet(f"{root}/known")

@@ -153,8 +153,11 @@ def test_personal_data(spark):
            .select("doc_id", personal.span_text(personal.F.col("base")).alias("s")).collect()}
     assert got == {1: "email:2:7,email:7:13,ip:14:21", 2: "phone:0:17,card:22:41", 3: "", 4: ""}
     wording = [(i, f"badge X{i}@corp.example here") for i in range(40)] + [(50, "badge X77-corp99 here"), (51, "plain X77-corp99x here")]
-    spans = personal.find_personal_data(frame(spark, wording)).where("doc_id >= 50").collect()
-    assert all(not r.base for r in spans)
+    wording += [(52, "My badge AB-12345.")]
+    wording += [(100 + i, f"dial +1 (609) 555-{7000 + i}") for i in range(40)] + [(53, "dial 5550-199, now")]
+    found = personal.find_personal_data(frame(spark, wording)).where("doc_id between 50 and 99").collect()
+    assert all(not r.base for r in found)
+    assert {r.doc_id: [(s.start, s.end) for s in r.spans] for r in found} == {50: [(6, 16)], 51: [], 52: [(9, 17)], 53: [(5, 13)]}
 
 
 def test_main_text():
