@@ -30,15 +30,17 @@ _FURNITURE = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|co
 cookies?|disclaimer|footer|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|
 search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])""", re.IGNORECASE | re.VERBOSE)
 _WHITE = re.compile(r"[ \t\n\r\x0b\x0c]+")
+_LANGUAGE = re.compile(r"\s*([A-Za-z]{2,3})\b")
 _SIGMA = 1.0
 
 
 class _Lines(HTMLParser):
-    """Collects (region, text, tags) for every line outside dropped elements."""
+    """Collects (region, text, tags) for every line outside dropped elements, and the language the page declares."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, str, int]] = []
+        self.language: str | None = None
         self._open: list[tuple[str, bool, int]] = []  # name, dropped, region
         self._parts: list[str] = []
         self._tags = self._regions = 0
@@ -50,6 +52,9 @@ class _Lines(HTMLParser):
         self._parts, self._tags = [], 0
 
     def handle_starttag(self, tag, attrs):
+        if tag == "html" and not self.language:
+            named = (_LANGUAGE.match(v) for k, v in attrs if k in ("lang", "xml:lang") and v)
+            self.language = next((m[1].lower() for m in named if m), None)
         name, dropped, region = self._open[-1] if self._open else ("", False, 0)
         if tag in _BLOCKS:
             self._end_line()
@@ -112,12 +117,17 @@ def content_lines(lines: list[tuple[int, str, int]], sigma: float = _SIGMA) -> l
     return [text for region, text, _ in lines if region in regions]
 
 
-def main_text(html: str | None) -> str:
-    """The article text of one page: blocks joined by line feeds, empty if there is none."""
+def text_and_language(html: str | None) -> tuple[str, str | None]:
+    """The article text of one page and the language code that its html element declares, if any."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    return "\n".join(content_lines(parser.lines))
+    return "\n".join(content_lines(parser.lines)), parser.language
+
+
+def main_text(html: str | None) -> str:
+    """The article text of one page: blocks joined by line feeds, empty if there is none."""
+    return text_and_language(html)[0]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

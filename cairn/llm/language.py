@@ -8,7 +8,6 @@ domain, and that towards the prior of all pages, so a host with few pages says l
 
 from __future__ import annotations
 
-import re
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.extraction import main_text
+from cairn.llm.extraction import text_and_language
 from cairn.llm.tallies import merged_array
 from cairn.llm.words import mix, utf8_column
 from cairn.session import scratch_path
@@ -27,7 +26,6 @@ TRAINING_TEXTS = 20_000
 SUFFIX_LANGUAGES = {"ar": "es", "at": "de", "au": "en", "br": "pt", "cl": "es", "co": "es", "de": "de", "es": "es",
                     "fr": "fr", "ie": "en", "it": "it", "jp": "ja", "mx": "es", "nl": "nl", "nz": "en", "pe": "es",
                     "pl": "pl", "pt": "pt", "ru": "ru", "uk": "en", "us": "en"}
-_DECLARED = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?\s*([A-Za-z]{2,3})\b""", re.IGNORECASE)
 _TRUST_MARKUP, _TRUST_SUFFIX = 0.9, 0.7
 _HOST_WEIGHT, _DOMAIN_WEIGHT = 10.0, 20.0
 # Neighbouring n-grams overlap, so each counts as a fraction of an independent observation.
@@ -98,10 +96,9 @@ def identify(pages: DataFrame, languages: list[str], model: np.ndarray) -> DataF
 
     def weigh(batches):
         for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
-            html = batch["html"].to_pylist()
-            grams, row = _ngrams(pa.array([main_text(x) for x in html], pa.string()))
-            text = np.stack([np.bincount(row, shared.value[i][grams], minlength=len(html)) for i in range(n)], axis=1)
-            declared = [(m[1].lower() if (m := _DECLARED.search((x or "")[:4096])) else None) for x in html]
+            texts, declared = zip(*map(text_and_language, batch["html"].to_pylist()))
+            grams, row = _ngrams(pa.array(texts, pa.string()))
+            text = np.stack([np.bincount(row, shared.value[i][grams], minlength=len(texts)) for i in range(n)], axis=1)
             places = [address_parts(url) for url in batch["url"].to_pylist()]
             logs = text * _INDEPENDENCE + [
                 _likelihood(d, languages, _TRUST_MARKUP) + _likelihood(SUFFIX_LANGUAGES.get(s), languages, _TRUST_SUFFIX)

@@ -61,9 +61,11 @@ def test_languages_of_pages(spark):
     texts = [(i, f"the house and the garden {i}", "en") for i in range(20)] + [(50 + i, f"das Haus und der Garten {i}", "de") for i in range(20)]
     languages, model = language.train(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
     pages = [(1, "http://x.example.de/a", "<html lang=en><p>und der Garten das Haus</p>"), (2, None, "<p>and the garden</p>"),
-             (3, "http://x.example.de/b", None), (4, "http://[bad", '<html lang="de-AT">')]
+             (3, "http://x.example.de/b", None), (4, "http://[bad", '<html lang="de-AT">'),
+             (5, None, f'<!-- <html lang="en"> {"licence " * 2000}--><html class="x" lang="de">')]
     got = language.identify(spark.createDataFrame(pages, "page_id long, url string, html string"), languages, model)
-    assert {r.page_id: r.lang for r in got.collect()} == {1: "de", 2: "en", 3: "de", 4: "de"}
+    assert {r.page_id: r.lang for r in got.collect()} == {1: "de", 2: "en", 3: "de", 4: "de", 5: "de"}
+    assert {r.page_id: r.declared for r in got.collect()} == {1: "en", 2: None, 3: None, 4: "de", 5: "de"}
 
 
 def test_pipeline_keeps_the_columns_of_documents(spark, data_root):
