@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from cairn.llm.words import mix, word_hashes
 
 _WIDTH = 3
+# One changed word touches up to _WIDTH sequences, which is at most half of this many.
+_LEAST = 2 * _WIDTH
 _BLOCK = 64
 _K1, _B = 1.2, 0.75
 _SIEVE_BITS = 1 << 20
@@ -72,7 +74,9 @@ class ItemIndex:
         counts: list[dict[int, int]] = []
         for i, (first, last) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
             own = terms[first:max(first, last - _WIDTH + 1)].tolist()
-            closing = min(len(own), int(answers[i]))
+            closing = max(_LEAST, int(answers[i]))
+            if len(own) - closing < _LEAST:
+                closing = len(own)
             self.parts.append((set(own[:len(own) - closing]), set(own[len(own) - closing:])))
             counts.append({t: own.count(t) for t in own})
         found = [t for own in counts for t in own]
@@ -176,7 +180,9 @@ def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0.5, o
     """Every benchmark item (item_id, question, answer) that occurs in a row of ``documents`` (doc_id, text).
 
     An item is found where a passage reaches ``threshold`` of the item's BM25 score for itself and holds at
-    least the share ``overlap`` of the three-word sequences of its question and of its answer. Returns
+    least the share ``overlap`` of the three-word sequences of its question and of its answer. An answer of fewer
+    than six sequences is extended by the end of the question, and a question with fewer left counts as part of
+    the answer, so that no single changed word hides an item that is otherwise whole. Returns
     doc_id, item_id, score, question_overlap and answer_overlap, once per row and item. Larger sets of items
     are searched in several indexes. Null and empty texts and items of fewer than three words match nothing;
     repeated documents and items are reported each.

@@ -112,6 +112,16 @@ def test_benchmark_items_are_found_whole_and_only_whole(spark):
     assert sorted(r.doc_id for r in contamination.drop_contaminated(frame(spark, rows), table).collect()) == [2, 3, 4, 5]
 
 
+def test_one_changed_word_does_not_hide_a_benchmark_item(spark):
+    items = [(1, prose(11, 30), "yes"), (2, "who was it", prose(12, 30)), (3, prose(13, 30), prose(14, 4))]
+    rows = []
+    for item, question, answer in items:
+        words = f"{question} {answer}".split()
+        rows += [(100 * item + i, " ".join([*words[:i], "changed", *words[i + 1:]])) for i in range(len(words))]
+    got = contamination.find_leaks(frame(spark, rows), spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(i, i // 100) for i, _ in rows]
+
+
 def test_resampling_drops_what_labels_reject(spark):
     # invented debris and insults
     good = [(i, prose(i, 80)) for i in range(300)]
