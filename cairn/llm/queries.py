@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import archives, contamination, extraction, language, lines, overlap, packing, personal, quality, vectors
+from cairn.llm import (archives, bestfit, clustering, contamination, extraction, infill, language, lines, overlap, packing,
+                       personal, quality, vectors)
 from cairn.session import read_table, scratch_path
 
 
-def tokenizer_path() -> str:
-    """The word-level tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer, by default the word-level one, in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,20 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every page, with text models trained on the labelled documents."""
     languages, model = language.train(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     return language.identify(read_table(spark, data_dir, "pages"), languages, model)
+
+
+def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document packed into windows of 1024 byte-level tokens."""
+    return bestfit.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the result and of the text rebuilt from it."""
+    output = infill.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return output.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                         F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding of 64 components with the nearest of 16 centroids."""
+    return clustering.cluster(read_table(spark, data_dir, "embeddings"))
