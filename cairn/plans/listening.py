@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import listening as ops
+from cairn.operators import recommend
 from cairn.sources import logs, text
 from cairn.session import read_lines, read_table, scratch_path
 
+log = logging.getLogger("cairn")
+
 
 def listens(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.read_listens(read_lines(spark, data_dir, "listen_lines"))
@@ -145,6 +150,26 @@ def replicate_table(spark: SparkSession, data_dir: str, factor: int = 10) -> Dat
     return spark.read.parquet(target).select("copy", "file_name", "line_no", "line")
 
 
+def recommend_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Ten tracks for every user to hear next, learned from nine tenths of the plays.
+
+    Every tenth line is held back. How many recommended tracks their users play there is logged next to
+    the same count for the tracks that most users have played.
+    """
+    listened = listens(spark, data_dir).where(F.col("local_plays") + F.col("radio_plays") > 0)
+    held_back = F.col("line_no") % 10 == 0
+    target = scratch_path(spark, "plays")
+    listened.groupBy("user_id", "track_id").agg(F.count_if(~held_back).alias("n"), F.max(held_back).alias("later")).write.parquet(target)
+    pairs = spark.read.parquet(target)
+    learned, later = pairs.where("n > 0"), pairs.where("later")
+    if learned.isEmpty():
+        return spark.createDataFrame([], "user_id string, rank int, track_id string, score double")
+    recommended = recommend.best_unplayed(*recommend.learn_vectors(learned), learned, k)
+    log.info("recommended tracks played in the held-back lines: %d; of those most users have played: %d",
+             recommend.count_hits(recommended, later), recommend.count_hits(recommend.most_played(learned, k), later))
+    return recommended
+
+
 # -- Reference SQL (DuckDB dialect) over the raw table ``listen_lines`` --------
 
 LISTENS_CTE = r"""
