@@ -104,7 +104,7 @@ def test_live_coordination_equals_batch(spark, sf001, tmp_path):
     assert _rows(got) == _rows(coordination.deliveries(events))
     members = str(tmp_path / "members")
     state_tables.run_membership(stream_folder(spark, folder, events.schema, 1), members, str(tmp_path / "ck2")).awaitTermination()
-    assert _rows(BatchFolders(members).latest(spark)) == _rows(coordination.active_members(events))
+    assert _rows(state_tables.latest_members(spark, members)) == _rows(coordination.active_members(events))
 
 
 def test_running_ratio_keeps_totals_across_batches(spark, tmp_path):
