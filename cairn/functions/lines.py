@@ -46,7 +46,7 @@ def minute_timestamp(text: Column, checked: bool = False) -> Column:
     has ``checked`` it) the parts are taken by position.
     """
     def part(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).cast("int")
+        return F.substring(text, pos, length).try_cast("int")
 
     ts = F.try_make_timestamp_ntz(part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), F.lit(0))
     return ts if checked else F.when(text.rlike(MINUTE_TEXT), ts)

@@ -192,16 +192,20 @@ def rectangular(rows: DataFrame) -> DataFrame:
     return rows.join(flat, "matrix_id", "left_semi")
 
 
-def transpose(rows: DataFrame) -> DataFrame:
+def transpose(rows: DataFrame, width: int = 64) -> DataFrame:
     """Swap rows and columns of every rectangular matrix; ragged ones give no rows.
 
-    Cells are regrouped by column; each new row is sorted by the old row index,
-    so the result does not depend on the order in which cells arrive.
+    Rows travel in pieces of ``width`` cells. The pieces of the same columns meet in one task, which holds
+    ``width`` of the new rows at a time and orders them by the old row index.
     """
-    cells = to_cells(rectangular(rows))
-    regrouped = cells.groupBy("matrix_id", F.col("j").alias("new_i")).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("i"), F.col("v")))).alias("col"))
-    return regrouped.select("matrix_id", F.col("new_i").alias("i"), F.transform("col", lambda c: c["v"]).alias("vec"))
+    pieces = F.transform(F.sequence(F.lit(0), F.floor((F.size("vec") - 1) / width)),
+                         lambda piece: F.slice("vec", piece.cast("int") * width + 1, F.lit(width)))
+    cut = rectangular(rows).where(F.size("vec") > 0).select("matrix_id", "i", F.posexplode(pieces).alias("piece", "cells"))
+    bands = cut.groupBy("matrix_id", "piece").agg(F.array_sort(F.collect_list(F.struct("i", "cells"))).alias("band"))
+    columns = F.transform(F.sequence(F.lit(0), F.size(F.col("band")[0]["cells"]) - 1),
+                          lambda at: F.transform("band", lambda row: row["cells"][at]))
+    return bands.select("matrix_id", "piece", F.posexplode(columns).alias("at", "vec")).select(
+        "matrix_id", (F.col("piece").cast("bigint") * width + F.col("at")).alias("i"), "vec")
 
 
 def transpose_cells(rows: DataFrame) -> DataFrame:

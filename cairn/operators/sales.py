@@ -51,10 +51,10 @@ def store_months(sales: DataFrame) -> DataFrame:
     months = per_product.groupBy("store", "month_start").agg(
         F.sum("n").alias("n_sales"), F.sum("revenue").alias("revenue"),
         F.min(F.struct((-F.col("n")).alias("n"), "product"))["product"].alias("best_product"))
-    chain = months.groupBy("month_start").agg(F.sum(F.col("revenue").cast("decimal(38,0)")).cast("double").alias("chain"))
+    chain = F.sum(F.col("revenue").cast("decimal(38,0)")).over(Window.partitionBy("month_start")).cast("double")
     earlier = Window.partitionBy("store").orderBy("month_start")
     follows = F.lag("month_start").over(earlier) == F.add_months("month_start", -1)
     before = F.when(follows, F.lag("revenue").over(earlier)).otherwise(0)
-    return months.withColumn("change", F.col("revenue") - before).join(chain, "month_start").select(
-        "store", "month_start", "n_sales", "revenue", F.try_divide(F.col("revenue"), F.col("chain")).alias("share"),
+    return months.withColumn("change", F.col("revenue") - before).select(
+        "store", "month_start", "n_sales", "revenue", F.try_divide(F.col("revenue"), chain).alias("share"),
         "change", "best_product")

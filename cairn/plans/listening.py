@@ -20,10 +20,9 @@ def listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_listens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed listens written to a fresh table (rejects to its quarantine), read back."""
+    """Typed listens stored apart from rejected lines in a new folder, read back."""
     parsed = logs.parse_listen_lines(read_lines(spark, data_dir, "listen_lines"))
-    valid_path, _ = logs.write_parsed(parsed, logs.LISTEN_COLUMNS, scratch_path(spark, "listens"))
-    return spark.read.parquet(valid_path)
+    return logs.store_parsed(parsed, logs.LISTEN_COLUMNS, scratch_path(spark, "listens"))
 
 
 def track_play_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,9 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed sales written to a fresh table (rejects to its quarantine), read back."""
+    """Typed sales stored apart from rejected lines in a new folder, read back."""
     parsed = logs.parse_purchase_lines(read_lines(spark, data_dir, "purchase_lines"))
-    valid_path, _ = logs.write_parsed(parsed, logs.SALE_COLUMNS, scratch_path(spark, "sales"))
-    return spark.read.parquet(valid_path)
+    return logs.store_parsed(parsed, logs.SALE_COLUMNS, scratch_path(spark, "sales"))
 
 
 def revenue_for_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -172,10 +172,15 @@ def read_points(lines: DataFrame) -> DataFrame:
     return valid_rows(parse_point_lines(lines), POINT_COLUMNS)
 
 
-def write_parsed(parsed: DataFrame, columns: list[str], target: str,
-                 quarantine_columns: list[str] | None = None) -> tuple[str, str]:
-    """Write the typed rows to ``target/valid`` and the rejects to ``target/quarantine``."""
-    valid_path, bad_path = f"{target}/valid", f"{target}/quarantine"
-    valid_rows(parsed, columns).write.mode("errorifexists").parquet(valid_path)
-    quarantined_rows(parsed, quarantine_columns).write.mode("errorifexists").parquet(bad_path)
-    return valid_path, bad_path
+def store_parsed(parsed: DataFrame, columns: list[str], target: str, quarantine_columns: list[str] | None = None) -> DataFrame:
+    """Store a parsed log in the new folder ``target`` and return its typed rows as read back from there.
+
+    Valid lines go to ``outcome=valid`` and rejects to ``outcome=quarantine``, in one write, so the log is read and
+    parsed once. Columns that only the other side needs are empty.
+    """
+    bad_columns, valid = quarantine_columns or QUARANTINE_COLUMNS, F.col("reason").isNull()
+    sides = [F.col(c) if c in columns and c in bad_columns else F.when(valid if c in columns else ~valid, F.col(c)).alias(c)
+             for c in dict.fromkeys([*columns, *bad_columns])]
+    stored = parsed.select(*sides, F.when(valid, "valid").otherwise("quarantine").alias("outcome"))
+    stored.write.partitionBy("outcome").parquet(target)
+    return parsed.sparkSession.read.schema(stored.schema).parquet(target).where("outcome = 'valid'").select(*columns)
