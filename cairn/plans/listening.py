@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.operators import listening as ops
 from cairn.operators import recommend
 from cairn.sources import logs, text
 from cairn.session import read_lines, read_table, scratch_path
+from cairn.streaming.merged import runs_of
 
 log = logging.getLogger("cairn")
 
@@ -81,28 +82,58 @@ def read_keyed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.read_keyed_text(spark, target)
 
 
-def store_counter_batches(listens: DataFrame, table_root: str, parts: int = 16) -> DataFrame:
-    """Store the counters of every listen file as a batch of its own under the new folder ``table_root``.
+_STORED_COUNTERS = ", ".join([f"{k} string" for k in ops.KEYS] + [f"{c} bigint" for c in ops.COUNTERS])
+
+
+def store_counter_batches(listens: DataFrame, table_root: str, parts: int = 16, fanout: int = 8) -> DataFrame:
+    """Apply the listen files in name order to a counter table under the new folder ``table_root``, one batch per file.
 
     One pass over the log merges each file's lines per (user, track) pair; a batch holds only the pairs of its
-    file, in at most ``parts`` part files. Returns the table after the last batch (see ``counters_after``).
+    file, in at most ``parts`` part files. Every ``fanout`` batches are then merged into a larger one, and those in
+    turn, so the snapshot after any batch is the sum of few folders (see ``runs_of``) and nothing stored is ever
+    rewritten. Returns the table after the last batch.
     """
-    per_file = listens.groupBy("file_name", *ops.KEYS).agg(*[F.sum(c).cast("bigint").alias(c) for c in ops.COUNTERS])
+    spark = listens.sparkSession
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ops.COUNTERS]
+    share = F.pmod(F.xxhash64(*ops.KEYS), F.lit(parts))
     # The prefix keeps folder names from being read back as numbers or dates, and an empty name from a missing one.
-    named = per_file.withColumn("file", F.coalesce(F.concat(F.lit("f"), "file_name"), F.lit("none"))).drop("file_name")
-    spread_out = named.repartition("file", F.pmod(F.xxhash64(*ops.KEYS), F.lit(parts)))
-    spread_out.write.partitionBy("file").parquet(table_root)
-    return counters_after(listens.sparkSession, table_root)
-
-
-def counters_after(spark: SparkSession, table_root: str, file_name: str | None = None) -> DataFrame:
-    """The counter table once the batches up to ``file_name`` (default: all) are applied in file name order.
-
-    A state is the sum of the batches it includes, so applying one never rewrites what is stored.
+    named = F.coalesce(F.concat(F.lit("f"), "file_name"), F.lit("none"))
+    per_file = listens.groupBy("file_name", *ops.KEYS).agg(*sums).withColumn("file", named).drop("file_name")
+    per_file.repartition("file", share).write.partitionBy("file").parquet(f"{table_root}/level=0")
+    stored = spark.read.schema(f"{_STORED_COUNTERS}, file string").parquet(f"{table_root}/level=0")
+    # One row per file, so a single task can number them.
+    batch = F.row_number().over(Window.orderBy("file")).cast("bigint") - 1
+    stored.select("file").distinct().withColumn("batch", batch).write.parquet(f"{table_root}/files")
+    files = spark.read.parquet(f"{table_root}/files")
+    level, runs = 0, files.count()
+    below = stored.join(files, "file").withColumnRenamed("batch", "run")
+    while runs >= fanout:
+        level, runs = level + 1, runs // fanout
+        merged = below.withColumn("run", F.floor(F.col("run") / fanout)).where(F.col("run") < runs).groupBy("run", *ops.KEYS).agg(*sums)
+        merged.repartition("run", share).write.partitionBy("run").parquet(f"{table_root}/level={level}")
+        below = spark.read.schema(f"{_STORED_COUNTERS}, run bigint").parquet(f"{table_root}/level={level}")
+    return counters_after(spark, table_root, fanout=fanout)
+
+
+def counters_after(spark: SparkSession, table_root: str, file_name: str | None = None, fanout: int = 8) -> DataFrame:
+    """The snapshot of the counter table once the batches up to ``file_name`` (default: all) are applied.
+
+    ``fanout`` must be the one that the table was stored with.
     """
-    schema = ", ".join([f"{k} string" for k in ops.KEYS] + [f"{c} bigint" for c in ops.COUNTERS] + ["file string"])
-    batches = spark.read.schema(schema).parquet(table_root)
-    return ops.merge_listens(batches if file_name is None else batches.where(F.col("file") <= "f" + file_name))
+    files = spark.read.parquet(f"{table_root}/files")
+    batches = files.count() if file_name is None else files.where(F.col("file") <= "f" + file_name).count()
+    levels: dict[int, list[int]] = {}
+    for level, number in runs_of(batches, fanout):
+        levels.setdefault(level, []).append(number)
+    rows = spark.createDataFrame([], _STORED_COUNTERS)
+    for level, numbers in levels.items():
+        key, wanted = "run", numbers
+        if not level:  # single batches are stored under the names of their files
+            key, wanted = "file", [r.file for r in files.where(F.col("batch").isin(numbers)).collect()]
+        kind = "bigint" if level else "string"
+        run = spark.read.schema(f"{_STORED_COUNTERS}, {key} {kind}").parquet(f"{table_root}/level={level}")
+        rows = rows.unionByName(run.where(F.col(key).isin(wanted)).drop(key))
+    return ops.merge_listens(rows)
 
 
 def upsert_counters(spark: SparkSession, data_dir: str) -> DataFrame:

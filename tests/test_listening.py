@@ -60,6 +60,16 @@ def test_counter_batches_add_up_file_by_file(spark, tmp_path):
         plans.store_counter_batches(spark.createDataFrame(rows, schema), root)
 
 
+def test_every_file_has_its_snapshot(spark, tmp_path):
+    rows = [(f"log-{n:02}", user, "t", n, 1, 0) for n in range(11) for user in ("u", f"u{n % 3}")]
+    listens, root = spark.createDataFrame(rows, "file_name string, " + LISTEN_SCHEMA), str(tmp_path / "counters")
+    plans.store_counter_batches(listens, root, fanout=2)
+    for n in range(11):
+        got = plans.counters_after(spark, root, f"log-{n:02}", fanout=2)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ops.merge_listens(listens.where(f"file_name <= 'log-{n:02}'")).collect()))
+    assert sorted(p.name for p in (tmp_path / "counters").iterdir()) == ["files", "level=0", "level=1", "level=2", "level=3"]
+
+
 def test_top_k_shorter_than_k(small_listens):
     assert ops.hit_parade_top_k(small_listens, 10).count() == 4
     assert [r.track_id for r in ops.hit_parade_top_k(small_listens, 2).orderBy("rank").collect()] == ["t10", "t2"]
