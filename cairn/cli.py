@@ -5,8 +5,9 @@
 Inputs are raw log lines, either a Parquet table ``(file_name, line_no, line)``
 (a path ending in ``.parquet``) or a folder of plain text log files. Outputs
 are new folders: a job refuses an output folder that already exists rather
-than deleting anything, so earlier results are replaced by writing to a new
-folder and pointing readers at it.
+than deleting anything. With ``--versions`` a job can run on one output path
+again and again: each run writes a new version below it, and the newest
+complete one (``cairn.sources.storage.latest_version``) replaces those before.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from cairn.operators import listening, sales, search
 from cairn.operators.generate import replicate_table
 from cairn.session import build_session
 from cairn.sources import logs, text
-from cairn.sources.storage import path_exists
+from cairn.sources.storage import complete_version, new_version, path_exists
 
 log = logging.getLogger("cairn")
 
@@ -135,6 +136,40 @@ def stream_top_hashtags(spark, args):
     query.awaitTermination()
 
 
+def _points(spark, args):
+    from cairn.streaming.replay import stream_folder
+
+    return stream_folder(spark, args.input, "ts timestamp, received_at timestamp, line string")
+
+
+def stream_circle_ratio(spark, args):
+    """Estimate pi from the points of each second, as files of 'x y' lines arrive."""
+    from cairn.streaming import points
+
+    windows = points.ratio_per_window(_points(spark, args))
+    points.run_ratio_windows(windows, f"{args.output}/ratios", f"{args.output}/checkpoint", echo=True,
+                             available_now=not args.follow).awaitTermination()
+
+
+def stream_running_circle_ratio(spark, args):
+    """Estimate pi from all points so far, as files of 'x y' lines arrive."""
+    from cairn.streaming import points
+
+    totals = points.running_ratio(_points(spark, args))
+    points.run_running_ratio(totals, f"{args.output}/totals", f"{args.output}/checkpoint", echo=True,
+                             available_now=not args.follow).awaitTermination()
+
+
+def stream_counters(spark, args):
+    """Keep the (user, track) counter table as files of listen lines arrive; a later run goes on where this one stopped."""
+    from cairn.streaming import state_tables
+    from cairn.streaming.replay import stream_folder
+
+    lines = stream_folder(spark, args.input, "file_name string, line_no bigint, line string")
+    state_tables.run_counter_increments(lines, f"{args.output}/table", f"{args.output}/checkpoint",
+                                        available_now=not args.follow).awaitTermination()
+
+
 JOBS = {
     "track_play_records": track_play_records,
     "track_totals": track_totals,
@@ -148,6 +183,9 @@ JOBS = {
     "write_sequence_file": sequence_file,
     "sales_per_category": sales_per_category,
     "stream_top_hashtags": stream_top_hashtags,
+    "stream_circle_ratio": stream_circle_ratio,
+    "stream_running_circle_ratio": stream_running_circle_ratio,
+    "stream_counters": stream_counters,
 }
 
 
@@ -161,13 +199,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--key", default="key", help="write_sequence_file: integer key column")
     parser.add_argument("--value", default="value", help="write_sequence_file: text value column")
     parser.add_argument("--sliding", action="store_true", help="stream_top_hashtags: 14 s windows every 7 s")
-    parser.add_argument("--follow", action="store_true", help="stream_top_hashtags: keep running for new files")
+    parser.add_argument("--follow", action="store_true", help="streams: keep running for new files")
+    parser.add_argument("--versions", action="store_true", help="write a new version below the output folder (not for streams)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(f"cairn-{args.job}", args.master)
     start = time.perf_counter()
+    if args.versions:
+        args.output = new_version(spark, args.output)
     JOBS[args.job](spark, args)
+    if args.versions:
+        complete_version(spark, args.output)
     log.info("%s finished in %.2fs", args.job, time.perf_counter() - start)
 
 

@@ -34,3 +34,24 @@ def remove_path(spark: SparkSession, path: str) -> None:
     """Delete ``path`` recursively; callers pass only folders they created themselves in this run."""
     fs, hpath = _fs_path(spark, path)
     fs.delete(hpath, True)
+
+
+_COMPLETE = "_COMPLETE"
+
+
+def new_version(spark: SparkSession, root: str) -> str:
+    """An unused folder ``root/version=<n>`` behind all earlier ones, for a job that runs repeatedly on one output path."""
+    taken = [int(name.split("=", 1)[1]) for name in list_names(spark, root) if name.startswith("version=")]
+    return f"{root.rstrip('/')}/version={max(taken, default=0) + 1:06d}"
+
+
+def complete_version(spark: SparkSession, version: str) -> None:
+    """Mark a version as complete, which makes it the one that ``latest_version`` finds."""
+    fs, hpath = _fs_path(spark, f"{version}/{_COMPLETE}")
+    fs.create(hpath, False).close()
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest complete version under ``root``; those that a failed run left behind are passed over."""
+    versions = [f"{root.rstrip('/')}/{name}" for name in list_names(spark, root) if name.startswith("version=")]
+    return next((v for v in reversed(versions) if path_exists(spark, f"{v}/{_COMPLETE}")), None)

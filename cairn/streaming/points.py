@@ -37,10 +37,15 @@ def running_ratio(point_lines: DataFrame) -> DataFrame:
     return _ratio(counts)
 
 
-def run_ratio_windows(windows: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+def run_ratio_windows(windows: DataFrame, sink: str, checkpoint: str, echo: bool = False, available_now: bool = True):
+    """Write the windows that each batch closes to ``sink``; ``echo`` prints them as stored."""
     folders = BatchFolders(sink)
-    writer = (windows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: folders.write(batch, batch_id)))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if folders.write(batch, batch_id) and echo:
+            folders.read_batch(batch.sparkSession, batch_id).orderBy("window_start").show(truncate=False)
+
+    writer = windows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

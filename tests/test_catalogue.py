@@ -45,3 +45,11 @@ def test_replay_in_any_split_of_the_log(spark, catalogue):
 def test_matches_reference_sql(spark, data_root, query, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(query(spark, data_dir), data_dir, sql)
+
+
+def test_stores_and_removals(spark, catalogue):
+    changes = spark.createDataFrame([(1, "store", "a", 9.0), (3, "store", "a", 7.0), (2, "store", "a ", 1.0), (4, "remove", "b", None)],
+                                    "seq bigint, action string, name string, price double")
+    assert dict(ops.upsert(catalogue, changes).collect()) == {"a": 7.0, "a ": 1.0, "b": 64.25, "c": 5.0, "d": 100.0, "e": 100.5}
+    gone = spark.createDataFrame([("a",), ("a",), ("A",), ("zz",)], "name string")
+    assert set(dict(ops.remove(catalogue, gone).collect())) == {"b", "c", "d", "e"}

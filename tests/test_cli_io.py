@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn import cli
-from cairn.sources import logs, text
+from cairn.sources import logs, storage, text
+from cairn.streaming import state_tables
 
 
 def _write_logs(folder, files):
@@ -75,3 +76,37 @@ def test_sales_per_category_cli_reports_counts(spark, sf001, tmp_path, capsys):
     printed = [l for l in capsys.readouterr().out.splitlines() if "\t" in l]
     assert printed and sum(int(l.rsplit("\t", 1)[1]) for l in printed) == \
         spark.read.parquet(f"{sf001}/sale_facts.parquet").where("product_id is not null").count()
+
+
+def test_pairs_text_needs_a_new_folder(spark, tmp_path):
+    pairs, target = spark.createDataFrame([("toys", 5), ("tools", -1)], "k string, v bigint"), str(tmp_path / "pairs")
+    text.write_pairs_text(pairs, "k", "v", target)
+    assert sorted(r.value for r in spark.read.text(target).collect()) == ["tools:-1", "toys:5"]
+    with pytest.raises(Exception, match="(?i)exist"):
+        text.write_pairs_text(pairs, "k", "v", target)
+
+
+def test_a_job_runs_again_on_one_output_path(spark, tmp_path):
+    logs_dir, out = str(tmp_path / "logs"), str(tmp_path / "out")
+    _write_logs(logs_dir, {"a.log": ["u1 t1 1 0 0"]})
+    cli.main(["track_totals", logs_dir, out, "--versions", "--master", "local[2]"])
+    with open(f"{logs_dir}/b.log", "w") as fh:
+        fh.write("u1 t1 4 0 2\n")
+    cli.main(["track_totals", logs_dir, out, "--versions", "--master", "local[2]"])
+    os.makedirs(f"{out}/version=000003")  # as a failed run leaves it
+    latest = storage.latest_version(spark, out)
+    assert latest.endswith("version=000002")
+    assert [tuple(r) for r in text.read_keyed_text(spark, latest).collect()] == [("t1", [5, 2])]
+    assert storage.new_version(spark, out).endswith("version=000004")
+
+
+def test_streams_from_the_command_line(spark, tmp_path, capsys):
+    points, listens = str(tmp_path / "points"), str(tmp_path / "listens")
+    spark.sql("select timestamp'2024-01-01' as ts, timestamp'2024-01-01' as received_at, explode(array('0 0', '1 1', 'x')) as line").write.parquet(points)
+    cli.main(["stream_running_circle_ratio", points, str(tmp_path / "total")])
+    assert "2.0" in capsys.readouterr().out
+    cli.main(["stream_circle_ratio", points, str(tmp_path / "windows")])
+    for n in range(2):
+        spark.createDataFrame([("f", n, "u t 1 0 3")], "file_name string, line_no bigint, line string").write.mode("append").parquet(listens)
+        cli.main(["stream_counters", listens, str(tmp_path / "counters")])
+    assert [tuple(r) for r in state_tables.latest_counters(spark, str(tmp_path / "counters" / "table")).collect()] == [("u", "t", 2, 0, 6)]

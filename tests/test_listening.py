@@ -127,3 +127,8 @@ def test_file_names_that_look_alike_as_numbers_count_once_each(spark, tmp_path):
     rows = [("1", 1, "u t 1 0 0"), ("01", 1, "u t 10 0 0"), ("", 1, "u t 100 0 0")]
     spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(str(tmp_path / "listen_lines.parquet"))
     assert [r.local_plays for r in listening.upsert_counters(spark, str(tmp_path)).collect()] == [111]
+
+
+def test_listeners_and_scores(small_listens):
+    assert dict(ops.track_listeners(small_listens).collect()) == {"t10": 1, "t2": 1, "t1": 1, "t3": 0}
+    assert dict(ops.track_scores(small_listens).collect()) == {"t10": 2, "t2": 2, "t1": -6, "t3": -4}

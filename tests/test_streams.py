@@ -151,3 +151,19 @@ def test_a_table_in_a_folder_of_part_files_is_read_as_a_stream(spark, tmp_path):
              .option("checkpointLocation", str(tmp_path / "state")).start())
     query.awaitTermination()
     assert sorted(r.id for r in spark.table("folder_numbers").collect()) == list(range(90))
+
+
+def test_ratio_of_each_second(spark):
+    rows = [(_at(1.2), _at(1.2), "0 0"), (_at(1.9), _at(2), "1 0"), (_at(2), _at(2), "0.5 0.5"), (_at(2.5), _at(900), "0 0"), (_at(3), _at(3), "x y")]
+    got = points.ratio_per_window(spark.createDataFrame(rows, "ts timestamp, received_at timestamp, line string"))
+    assert {int(r.window_start.timestamp()): (r.n_points, r.n_inside, r.ratio) for r in got.collect()} == {1: (2, 1, 2.0), 2: (1, 1, 4.0)}
+
+
+@pytest.mark.parametrize("query", ["live_topic_deliveries", "live_active_members", "increment_counters", "circle_ratio_tumbling", "top_hashtags_sliding"])
+def test_one_batch_or_many_give_the_same(spark, sf001, tmp_path, query):
+    os.symlink(f"{sf001}/posts.parquet", tmp_path / "posts.parquet")
+    for name, files in (("coord_events", 6), ("listen_lines", 3), ("point_lines", 5)):  # folders whose files are out of order
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(files).write.parquet(str(tmp_path / f"{name}.parquet"))
+    run = getattr(plans, query)
+    per_batch = 1100 if query.startswith("live") else 12_000 if query == "increment_counters" else 2000
+    assert _rows(run(spark, str(tmp_path), rows_per_batch=per_batch)) == _rows(run(spark, sf001))

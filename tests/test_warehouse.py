@@ -48,3 +48,8 @@ def test_salted_lookup_equals_broadcast_lookup(spark, sf001):
     salted = ops.denormalize_sales(sales, products, max_broadcast_rows=0)
     assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
     assert salted.count() == sales.count()
+
+
+def test_scan_skips_rows_that_hold_nothing_wanted(spark):
+    table = spark.createDataFrame([("1", "a", None, 1), ("2", None, None, 2), ("3", None, "", 3)], "k string, a string, b string, c int")
+    assert sorted(map(tuple, ops.scan_columns(table, "k", ["a", "b"]).collect())) == [("1", "a", None), ("3", None, "")]
