@@ -20,8 +20,10 @@ from cairn.session import scratch_path
 SAMPLE = 20_000
 _QUERIES = 1_000
 _CELL_ROWS = 50
-_MAX_CODEWORDS = 256
+# Every task counts the vectors of all cells, which this keeps to 70 MB; cells of larger tables are cut into more blocks.
+_MAX_CODEWORDS = 2048
 _BLOCK_ROWS = 2048
+_LEAST_INDEXED = 256
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -91,11 +93,11 @@ def cells_for_recall(sample: np.ndarray, books: list[np.ndarray], cosine: float,
     half, width = books[0].shape[1], len(books[1])
     for first in range(0, len(queries), 500):
         part, cell = queries[first:first + 500], own[first:first + 500]
-        left, right = _distances(part[:, :half], books[0]), _distances(part[:, half:], books[1])
-        sums = left[:, :, None] + right[:, None, :]
-        at = sums[np.arange(len(part)), cell // width, cell % width]
-        ranks.append((sums < at[:, None, None]).sum(axis=(1, 2)) + 1)
-    return int(np.quantile(np.concatenate(ranks), recall, method="higher"))
+        lefts, rights = _distances(part[:, :half], books[0]), _distances(part[:, half:], books[1])
+        for left, right, (i, j) in zip(lefts, rights, zip(*np.divmod(cell, width))):
+            # Cells nearer than the partner's: for each codeword of one half, those of the other half that leave less.
+            ranks.append(np.searchsorted(np.sort(right), left[i] + right[j] - left).sum() + 1)
+    return min(int(np.quantile(ranks, recall, method="higher")), len(books[0]) * width)
 
 
 def _block_links(cosine: float):
@@ -126,32 +128,8 @@ def _block_links(cosine: float):
     return links
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.99, sample_rows: int = SAMPLE) -> DataFrame:
-    """Link the rows of ``vectors`` (vec_id, embedding) whose cosine is at least ``cosine``.
-
-    Returns vec_id, n_links (other rows linked directly), component_id (smallest vec_id that links lead to) and
-    kept (whether the row is that one). Rows whose vector is null, zero, of another length than most, or holds
-    a null, NaN or infinity link with nothing. Equal vectors are one node with many copies. The codebooks and the
-    number of visited cells are fitted on at most ``sample_rows`` vectors; all vectors are indexed, none of the
-    links reported is below ``cosine``, and about the share ``recall`` of all links is found.
-    """
-    spark, root = vectors.sparkSession, scratch_path(vectors.sparkSession, "vectors")
-    read = lambda name: spark.read.parquet(f"{root}/{name}")
-    value = F.col("embedding")
-    finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = F.coalesce(finite & F.exists(value, lambda x: x != 0), F.lit(False))
-    lengths = vectors.where(sound).groupBy(F.size(value).alias("n")).count().orderBy(F.desc("count"), F.desc("n"))
-    usual = lengths.first()
-    marked = vectors.select("vec_id", "embedding", F.when(
-        sound & (F.size(value) == (usual.n if usual and usual.n > 1 else -1)), F.xxhash64(value)).alias("node"))
-    (marked.where("node is not null").groupBy("node", "embedding")
-     .agg(F.count("*").alias("copies"), F.min("vec_id").alias("lowest")).write.parquet(f"{root}/nodes"))
-    nodes = read("nodes")
-    total = nodes.count()
-    if not total:
-        return marked.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                             F.lit(True).alias("kept"))
-
+def _dealt_to_cells(nodes: DataFrame, total: int, cosine: float, recall: float, sample_rows: int) -> DataFrame:
+    """Each of the ``total`` vectors of one length as a member of its cell and as a query to all cells it visits, by blocks."""
     sample = unit_rows(nodes.orderBy(F.xxhash64("node")).limit(sample_rows).select("embedding").toArrow()["embedding"].combine_chunks())
     books = fit_codebooks(sample, int(np.clip(np.sqrt(total / _CELL_ROWS), 2, _MAX_CODEWORDS)))
     visits = cells_for_recall(sample, books, cosine, recall)
@@ -168,7 +146,6 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.99,
     member_blocks, query_blocks = -(-sizes // _BLOCK_ROWS)
 
     def deal(batches):
-        """Send each vector to its cell as a member and to all cells it visits as a query."""
         for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             near, node = visited_cells(unit_rows(batch["embedding"]), books, visits), batch["node"].to_numpy()
             sent = []
@@ -186,11 +163,50 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.99,
                                               "query": pa.array(query), "node": taken["node"], "copies": taken["copies"],
                                               "embedding": taken["embedding"]})
 
-    kind = vectors.schema["embedding"].dataType.simpleString()
-    dealt = nodes.select("node", "copies", "embedding").mapInArrow(
+    kind = nodes.schema["embedding"].dataType.simpleString()
+    return nodes.select("node", "copies", "embedding").mapInArrow(
         deal, f"cell long, i long, j long, query boolean, node long, copies long, embedding {kind}")
-    (dealt.groupBy("cell", "i", "j").applyInArrow(_block_links(cosine), "a long, b long, links long")
-     .write.parquet(f"{root}/links"))
+
+
+def _dealt_by_length(nodes: DataFrame) -> DataFrame:
+    """Vectors of rare lengths, each length a cell of one block in which every vector meets all others."""
+    zero = F.lit(0).cast("long")
+    return nodes.select(F.size("embedding").cast("long").alias("cell"), zero.alias("i"), zero.alias("j"),
+                        F.explode(F.array(F.lit(False), F.lit(True))).alias("query"), "node", "copies", "embedding")
+
+
+def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.99, sample_rows: int = SAMPLE) -> DataFrame:
+    """Link the rows of ``vectors`` (vec_id, embedding) whose cosine is at least ``cosine``.
+
+    Returns vec_id, n_links (other rows linked directly), component_id (smallest vec_id that links lead to) and
+    kept (whether the row is that one). Rows whose vector is null, empty, zero or holds a null, NaN or infinity link
+    with nothing, and vectors link only with others of their length. Equal vectors are one node with many copies. Each
+    length gets an index of its own, whose codebooks and number of visited cells are fitted on at most ``sample_rows``
+    of its vectors; all are indexed, none of the links reported is below ``cosine``, and about the share ``recall`` of all
+    links is found. Only lengths that fewer than ``_LEAST_INDEXED`` vectors have, the most frequent one apart, go without:
+    their vectors are all compared.
+    """
+    spark, root = vectors.sparkSession, scratch_path(vectors.sparkSession, "vectors")
+    read = lambda name: spark.read.parquet(f"{root}/{name}")
+    value = F.col("embedding")
+    finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sound = F.coalesce(finite & F.exists(value, lambda x: x != 0), F.lit(False))
+    marked = vectors.select("vec_id", "embedding", F.when(sound, F.xxhash64(value)).alias("node"))
+    (marked.where("node is not null").groupBy("node", "embedding")
+     .agg(F.count("*").alias("copies"), F.min("vec_id").alias("lowest")).write.parquet(f"{root}/nodes"))
+    nodes = read("nodes")
+    totals = {r.n: r["count"] for r in nodes.groupBy(F.size("embedding").alias("n")).count().collect()}
+    if not totals:
+        return marked.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                             F.lit(True).alias("kept"))
+
+    common = [n for n, total in totals.items() if total >= min(_LEAST_INDEXED, max(totals.values()))]
+    dealt = [_dealt_to_cells(nodes.where(F.size("embedding") == n), totals[n], cosine, recall, sample_rows) for n in common]
+    if len(common) < len(totals):
+        dealt.append(_dealt_by_length(nodes.where(~F.size("embedding").isin(common))))
+    for part in dealt:
+        (part.groupBy("cell", "i", "j").applyInArrow(_block_links(cosine), "a long, b long, links long")
+         .write.mode("append").parquet(f"{root}/links"))
     links = read("links")
     counts = links.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     labels = connected_components(links.select("a", "b"))

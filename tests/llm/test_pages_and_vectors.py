@@ -5,6 +5,7 @@ import os
 import zipfile
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from cairn.llm import archives, components, language, vectors
@@ -57,6 +58,30 @@ def test_near_vectors_against_brute_force(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(900, 905))
 
 
+def test_vectors_of_every_length_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "_LEAST_INDEXED", 20)  # two lengths get an index, the others are rare
+    random = np.random.default_rng(5)
+    rows = []
+    for size, groups, copies in ((16, 30, 8), (5, 6, 4), (2, 4, 5), (1, 3, 4)):
+        rows += (np.repeat(random.normal(size=(groups, size)), copies, axis=0) + 0.1 * random.normal(size=(groups * copies, size))).tolist()
+    rows += [rows[0], rows[-1], [], [3e38] * 3, [3e38, 3e38, 2.9e38]]
+    rows = [np.float32(row).astype(float).tolist() for row in rows]
+    table = spark.createDataFrame([(i, row, "x") for i, row in enumerate(rows)], "vec_id long, embedding array<float>, node string").repartition(3)
+    unit = [np.array(row) / max(np.abs(row)) if row else row for row in rows]
+    links = [sum(len(a) == len(b) > 0 and i != j and a @ b >= 0.9 * np.linalg.norm(a) * np.linalg.norm(b) for j, b in enumerate(unit))
+             for i, a in enumerate(unit)]
+    got = [r.n_links for r in vectors.near_vectors(table).orderBy("vec_id").collect()]
+    assert got[264:-5] == links[264:-5] and got[-3:] == [0, 1, 1]
+    assert all(g <= w for g, w in zip(got, links)) and sum(got) >= 0.9 * sum(links)
+
+
+@pytest.mark.parametrize("size", [1, 2])
+def test_tables_of_short_vectors(spark, size):
+    table = spark.createDataFrame([(i, [float(x)] * size) for i, x in enumerate((1, 2, -1, 0, 3, -5, 1))], "vec_id long, embedding array<double>")
+    got = [(r.n_links, r.component_id) for r in vectors.near_vectors(table).orderBy("vec_id").collect()]
+    assert got == [(3, 0), (3, 0), (1, 2), (0, 3), (3, 0), (1, 2), (3, 0)]
+
+
 def test_languages_of_pages(spark):
     texts = [(i, f"the house and the garden {i}", "en") for i in range(20)] + [(50 + i, f"das Haus und der Garten {i}", "de") for i in range(20)]
     languages, model = language.train(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
