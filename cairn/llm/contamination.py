@@ -1,7 +1,8 @@
 """Find benchmark items inside training documents with a BM25 index of the items.
 
 Documents are cut into overlapping passages and each passage is a query. Terms are three-word sequences, so
-most passages share none with any item and cost nothing. For the others, block-max WAND walks the posting
+most passages share none with any item and cost nothing; in scripts without spaces every character counts as a word.
+For the others, block-max WAND walks the posting
 lists and skips items whose best possible score stays below the threshold. Items found are then verified:
 both the question and the answer must occur in the passage.
 """
@@ -9,6 +10,7 @@ both the question and the answer must occur in the passage.
 from __future__ import annotations
 
 import pickle
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +30,18 @@ _ROWS = 512
 _ARROW = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
 
-def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the three words from each word on, and the word offsets of the rows."""
-    words, at = word_hashes(column, punctuation=False)
-    if len(words) < _WIDTH:
-        return np.empty(0, dtype=np.uint64), at
-    terms = np.zeros(len(words) - _WIDTH + 1, dtype=np.uint64)
-    for i in range(_WIDTH):
-        terms = mix(terms + words[i:len(words) - _WIDTH + 1 + i] + np.uint64(i + 1))
-    return terms, at
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return word_hashes(texts, punctuation=False, split_unspaced=True)
+
+
+def _terms(words: np.ndarray, width: int = _WIDTH) -> np.ndarray:
+    """Hashes of the ``width`` words from each word on."""
+    if len(words) < width:
+        return np.empty(0, dtype=np.uint64)
+    terms = np.zeros(len(words) - width + 1, dtype=np.uint64)
+    for i in range(width):
+        terms = mix(terms + words[i:len(words) - width + 1 + i] + np.uint64(i + 1))
+    return terms
 
 
 class _Cursor:
@@ -67,8 +72,16 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[object, str, str]]):
         self.ids = [item_id for item_id, _, _ in items]
-        terms, at = _terms(pa.array([f"{question} {answer}" for _, question, answer in items], pa.string()))
-        answers = np.diff(word_hashes(pa.array([answer for *_, answer in items], pa.string()), False)[1])
+        texts = [f"{question} {answer}" for _, question, answer in items]
+        words, at = _words(pa.array(texts, pa.string()))
+        terms, pairs = _terms(words), _terms(words, 2)
+        answers = np.diff(_words(pa.array([answer for *_, answer in items], pa.string()))[1])
+        # Two words have no term, so such items are looked up whole; two single characters would be found anywhere.
+        self.pairs: dict[int, list[int]] = {}
+        for i in np.flatnonzero(np.diff(at) == 2).tolist():
+            if len(re.findall(r"\w\w+", texts[i])) == 2:
+                self.pairs.setdefault(int(pairs[at[i]]), []).append(i)
+        self.pair_terms = np.array(list(self.pairs), dtype=np.uint64)
         self.longest = int(np.diff(at).max(initial=0))
         self.parts: list[tuple[set[int], set[int]]] = []
         counts: list[dict[int, int]] = []
@@ -143,7 +156,8 @@ class ItemIndex:
 
     def leaks(self, column: pa.Array, threshold: float, overlap: float) -> list[tuple[int, int, float, float, float]]:
         """Per row and item found in it: row, item, score, and the shares of question and answer that occur."""
-        terms, at = _terms(column)
+        words, at = _words(column)
+        terms = _terms(words)
         hits = self.known(terms)
         rows = np.searchsorted(at, hits, side="right") - 1
         inside = hits + _WIDTH <= at[rows + 1]
@@ -160,6 +174,13 @@ class ItemIndex:
                     if min(question, answer) >= overlap and score > best.get(item, (0.0,))[0]:
                         best[item] = (score, question, answer)
             results += [(row, item, *facts) for item, facts in sorted(best.items())]
+        if self.pairs:
+            terms = _terms(words, 2)
+            hits = np.flatnonzero(np.isin(terms, self.pair_terms))
+            rows = np.searchsorted(at, hits, side="right") - 1
+            inside = hits + 2 <= at[rows + 1]
+            whole = {(row, item) for hit, row in zip(hits[inside], rows[inside].tolist()) for item in self.pairs[int(terms[hit])]}
+            results += [(*found, 1.0, 1.0, 1.0) for found in sorted(whole)]
         return results
 
 
@@ -184,8 +205,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0.5, o
     than six sequences is extended by the end of the question, and a question with fewer left counts as part of
     the answer, so that no single changed word hides an item that is otherwise whole. Returns
     doc_id, item_id, score, question_overlap and answer_overlap, once per row and item. Larger sets of items
-    are searched in several indexes. Null and empty texts and items of fewer than three words match nothing;
-    repeated documents and items are reported each.
+    are searched in several indexes. An item of two words is found where both stand together; null and empty texts and
+    items of a single word match nothing. Repeated documents and items are reported each.
     """
     indexes = _indexes(items, items_per_index)
     doc_kind, item_kind = documents.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()

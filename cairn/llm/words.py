@@ -59,23 +59,41 @@ def utf8_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def _word_starts(data: np.ndarray, at: np.ndarray, codes: np.ndarray) -> np.ndarray:
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts that put no spaces between words begin: Chinese, Japanese, Thai, Lao, Burmese, Khmer.
+
+    They take three bytes each; U+3000 to U+9FFF are all those that begin with E3 to E9.
+    """
+    east = np.flatnonzero((data - np.uint8(0xE3)) < 7)
+    south = np.flatnonzero((data & 0xFE) == 0xE0)
+    first, second = data[south], data[np.minimum(south + 1, len(data) - 1)]
+    thai = (first == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    burmese = (first == 0xE1) & ((second >= 0x80) & (second <= 0x82) | (second == 0x9E) | (second == 0x9F))
+    return np.concatenate([east, south[thai | burmese]])
+
+
+def _word_starts(data: np.ndarray, at: np.ndarray, codes: np.ndarray, split_unspaced: bool = False) -> np.ndarray:
     """Where words begin; no word goes on into the next row."""
     inside = codes[data] != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     firsts = at[:-1][at[:-1] < at[1:]]
     begins[firsts] = inside[firsts]
+    if split_unspaced and len(single := _unspaced(data)):
+        begins[single] = True
+        behind = single[single + 3 < len(data)] + 3
+        begins[behind] |= inside[behind]
     return np.flatnonzero(begins)
 
 
-def word_hashes(column: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, punctuation: bool = True, split_unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of a text column in order, and the n + 1 word offsets of its rows.
 
-    Without ``punctuation``, every ASCII character but letters and digits also ends a word.
+    Without ``punctuation``, every ASCII character but letters and digits also ends a word. With
+    ``split_unspaced``, characters of scripts without spaces between words are words of their own.
     """
     (data, at), codes = utf8_column(column), _CODES[punctuation]
-    starts = _word_starts(data, at, codes) if len(data) else data
+    starts = _word_starts(data, at, codes, split_unspaced) if len(data) else data
     if not len(starts):
         return np.empty(0, dtype=np.uint64), np.zeros(len(at), dtype=np.int64)
     powers, inverses = _power_tables(len(data))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -112,6 +113,32 @@ def test_benchmark_items_are_found_whole_and_only_whole(spark):
     assert sorted(r.doc_id for r in contamination.drop_contaminated(frame(spark, rows), table).collect()) == [2, 3, 4, 5]
 
 
+def test_items_without_spaces_and_very_short_ones_are_found(spark):
+    random.seed(6)
+    # invented strings of real characters, not sentences
+    made = lambda first, n: "".join(chr(first + random.randrange(300)) for _ in range(n))
+    chinese, japanese, thai = made(0x4E00, 40), "カタ" + made(0x5200, 30) + "かな", "".join(chr(0xE01 + random.randrange(40)) for _ in range(50))
+    items = [(1, chinese[:30], chinese[30:]), (2, japanese, ""), (3, thai, ""), (4, "Grelbo", "finkwast."), (5, "one", ""), (6, "中", "国"), (7, "", None)]
+    rows = [(1, made(0x4E00, 500) + chinese + made(0x4E00, 90)), (2, f"前{japanese}。後"), (3, thai), (4, "the grelbo-finkwast of one 中国"),
+            (5, "finkwast grelbo"), (6, made(0x4E00, 3000)), (7, "grelbo"), (8, "finkwast"), (9, chinese[:12])]
+    got = contamination.find_leaks(frame(spark, rows).coalesce(1), spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
+def test_leaks_equal_comparing_every_item_with_every_text(spark):
+    items = [(i, prose(3000 + i, 12 + i % 20), prose(4000 + i, 1 + i % 9)) for i in range(60)]
+    rows = []
+    for i in range(240):  # whole items, halves of items and plain texts
+        whole = f"{items[i % 60][1]} {items[i % 60][2]}".split()
+        rows.append((i, " ".join([prose(i, 60), *(whole, whole[:len(whole) // 3], [], whole)[i % 4], prose(9000 + i, 40)])))
+    terms = lambda text: {tuple(w) for words in [re.findall("[a-z0-9]+", text.lower())] for w in zip(words, words[1:], words[2:])}
+    own = {i: terms(f"{q} {a}") for i, q, a in items}
+    want = {(doc, item) for doc, text in rows for found in [terms(text)] for item in own if len(own[item] & found) > 0.9 * len(own[item])}
+    got = contamination.find_leaks(frame(spark, rows), spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want and len(want) >= 120
+    assert contamination.find_leaks(frame(spark, rows).where("false"), spark.createDataFrame(items, "item_id long, question string, answer string")).count() == 0
+
+
 def test_one_changed_word_does_not_hide_a_benchmark_item(spark):
     items = [(1, prose(11, 30), "yes"), (2, "who was it", prose(12, 30)), (3, prose(13, 30), prose(14, 4))]
     rows = []
