@@ -9,6 +9,7 @@ shuffled and counted exactly; lines that occur once, the bulk of a corpus, never
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -87,6 +88,15 @@ def _suspected_lines(documents: DataFrame, repeated: np.ndarray) -> DataFrame:
             .mapInArrow(pick, f"doc_id {kind}, text_hash long, line int, key_a long, key_b long, opens int"))
 
 
+def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
+    """Each text without the lines whose numbers are listed beside it."""
+    kept = []
+    for text, numbers in zip(texts, dropped):
+        gone = set() if numbers is None else set(numbers.tolist())
+        kept.append("\n".join([line for i, line in enumerate(text.split("\n")) if i not in gone]) if gone else text)
+    return pd.Series(kept, dtype=object)
+
+
 def drop_shared_lines(documents: DataFrame, min_documents: int = 10, keep_first: bool = False,
                       filter_bits: int = FILTER_BITS) -> DataFrame:
     """Drop the lines whose key is found in at least ``min_documents`` rows of ``documents``.
@@ -110,12 +120,10 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 10, keep_first:
         dropped = dropped.where(~F.struct("doc_id", "line", "text_hash").eqNullSafe(F.col("first")))
     per_text = (dropped.groupBy(F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__hash"))
                 .agg(F.collect_set("line").alias("__lines")))
-    text, gone = F.coalesce(documents["text"], F.lit("")), F.coalesce(F.size("__lines"), F.lit(0))
-    lines = F.split(text, "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("__lines", i)), "\n")
+    text, lines = F.coalesce(documents["text"], F.lit("")), F.col("__lines")
     match = documents["doc_id"].eqNullSafe(F.col("__doc")) & (F.xxhash64(documents["text"]) == F.col("__hash"))
     return (documents.join(per_text, match, "left")
-            .withColumns({"n_lines": F.size(lines).cast("long"),
-                          "n_dropped": F.when(F.col("__lines").isNull(), 0).otherwise(gone).cast("long"),
-                          "text": F.when(F.col("__lines").isNull(), text).otherwise(kept)})
+            .withColumns({"n_lines": F.size(F.split(text, "\n", -1)).cast("long"),
+                          "n_dropped": F.when(lines.isNull(), 0).otherwise(F.size(lines)).cast("long"),
+                          "text": F.pandas_udf(_without_lines, "string")(text, lines)})
             .drop("__doc", "__hash", "__lines"))

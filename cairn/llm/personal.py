@@ -29,6 +29,20 @@ _SHORTEST = 5
 _FOUND = "array<struct<start:int,end:int,token:string,left:string>>"
 
 
+# Arrays are worked on in blocks of this size, as a growing one is copied for every element.
+_BLOCK = 128
+
+
+def _blocks(array: Column) -> Column:
+    """``array`` as an array of blocks; empty if it is."""
+    def cut(whole):
+        count = F.ceil(F.size(whole) / _BLOCK).cast("int")
+        starts = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.slice(whole, i * _BLOCK + 1, F.lit(_BLOCK)))
+
+    return F.transform(F.array(array), cut)[0]  # so that the array is worked out once, not for every block
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches with their character positions and the last 40 characters in front of each.
 
@@ -38,14 +52,35 @@ def _matches(text: Column, pattern: str) -> Column:
     pairs = F.zip_with(found, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)),
                        lambda m, gap: F.struct(m.alias("m"), F.right(gap, F.lit(40)).alias("left"), F.length(gap).alias("gap")))
 
-    def step(state, x):
+    def place(state, x):
         start = state["at"] + x["gap"]
         end = start + F.length(x["m"])
         span = F.struct(start.alias("start"), end.alias("end"), x["m"].alias("token"), x["left"].alias("left"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
-    return F.aggregate(pairs, first, step, lambda state: state["found"])
+    def follow(state, block):
+        size = F.aggregate(block, F.lit(0), lambda total, x: total + x["gap"] + F.length(x["m"]))
+        begun = F.struct(state["at"].alias("at"), block.alias("block"))
+        return F.struct((state["at"] + size).alias("at"), F.concat(state["blocks"], F.array(begun)).alias("blocks"))
+
+    pair = "array<struct<m:string,left:string,gap:int>>"
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<at:int,block:{pair}>>").alias("blocks"))
+    begun = F.aggregate(_blocks(pairs), nothing, follow, lambda state: state["blocks"])
+    return F.flatten(F.transform(begun, lambda part: F.aggregate(
+        part["block"], F.struct(part["at"].alias("at"), F.array().cast(_FOUND).alias("found")), place, lambda state: state["found"])))
+
+
+def _apart(identifiers: str, seeds: str) -> Column:
+    """The identifiers that overlap no seed. Both are in order, so a block meets only the seeds in its own stretch of text."""
+    def overlaps(s, x):
+        return (s["start"] < x["end"]) & (s["end"] > x["start"])
+
+    def check(block):
+        stretch = F.struct(block[0]["start"].alias("start"), F.element_at(block, -1)["end"].alias("end"))
+        near = F.array(F.filter(seeds, lambda s: overlaps(s, stretch)))
+        return F.flatten(F.transform(near, lambda some: F.filter(block, lambda x: ~F.exists(some, lambda s: overlaps(s, x)))))
+
+    return F.flatten(F.transform(_blocks(F.col(identifiers)), check))
 
 
 def _luhn(digits: Column) -> Column:
@@ -129,7 +164,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     Returns doc_id, base (spans found by format) and spans (those and the ones found by wording), both arrays
     of (start, kind, end) in order, with kind as a position in ``FORMATS``, positions in characters and the end
-    exclusive. Null and empty texts have no spans; repeated rows are returned each.
+    exclusive. Null and empty texts have no spans; repeated rows are returned each. The time for a text of any
+    length grows about as its length does.
     """
     spark, root = documents.sparkSession, scratch_path(documents.sparkSession, "personal-data")
     format_seeds(documents).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{root}/rows")
@@ -140,8 +176,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         return F.struct(x["start"].alias("start"), x["end"].alias("end"), x["token"].alias("token"),
                         _pattern(x["left"]).alias("pattern"), kind.cast("int").alias("kind"))
 
-    others = F.filter("identifiers", lambda x: (F.length(x["token"]) >= _SHORTEST) & ~F.exists(
-        "seeds", lambda s: (s["start"] < x["end"]) & (s["end"] > x["start"])))
+    others = F.filter(_apart("identifiers", "seeds"), lambda x: F.length(x["token"]) >= _SHORTEST)
     entries = F.concat(F.transform("seeds", lambda s: entry(s, s["kind"])), F.transform(others, lambda x: entry(x, F.lit(None))))
     (stored.select("row", F.explode(entries).alias("x")).select("row", "x.*").where("pattern <> ''")
      .write.parquet(f"{root}/identifiers"))

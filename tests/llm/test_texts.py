@@ -3,11 +3,13 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cairn.llm import contamination, extraction, lines, overlap, packing, personal, quality
 from cairn.llm.words import shingle_sets, word_hashes
@@ -197,6 +199,20 @@ def test_personal_data(spark):
     assert {r.doc_id: [(s.start, s.end) for s in r.spans] for r in found} == {50: [(6, 16)], 51: [], 52: [(9, 17)], 53: [(5, 13)]}
 
 
+def test_long_texts_take_seconds(spark):
+    codes = " ".join(f"code A{i:07} at user{i}@corp.example" for i in range(20_000))
+    start = time.monotonic()
+    found = personal.find_personal_data(frame(spark, [(1, codes), (2, "code B1234567")])).select("doc_id", F.size("base").alias("n"), F.expr("base[19999]").alias("last")).collect()
+    assert {r.doc_id: r.n for r in found} == {1: 20_000, 2: 0}
+    last = next(r.last for r in found if r.doc_id == 1)
+    assert codes[last.start:last.end] == "user19999@corp.example"
+    middle = time.monotonic()
+    shared = "\n".join(f"line {i}" for i in range(20_000))
+    kept = lines.drop_shared_lines(frame(spark, [(i, f"{shared}\nown {i}") for i in range(10)]), min_documents=10, filter_bits=1 << 20)
+    assert {(r.text, r.n_dropped) for r in kept.collect()} == {(f"own {i}", 20_000) for i in range(10)}
+    assert middle - start < 90 and time.monotonic() - middle < 90
+
+
 def test_main_text():
     page = """<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div class="cookie-notice">We use</div>
     <article><h1>A &amp; B</h1><p>One <b>two<br>three<p>Of.</p><script>var a="</p>";</script>
