@@ -202,7 +202,7 @@ def test_personal_data(spark):
 def test_long_texts_take_seconds(spark):
     codes = " ".join(f"code A{i:07} at user{i}@corp.example" for i in range(20_000))
     start = time.monotonic()
-    found = personal.find_personal_data(frame(spark, [(1, codes), (2, "code B1234567")])).select("doc_id", F.size("base").alias("n"), F.expr("base[19999]").alias("last")).collect()
+    found = personal.find_personal_data(frame(spark, [(1, codes), (2, "code B1234567")])).select("doc_id", F.size("base").alias("n"), F.expr("get(base, 19999)").alias("last")).collect()
     assert {r.doc_id: r.n for r in found} == {1: 20_000, 2: 0}
     last = next(r.last for r in found if r.doc_id == 1)
     assert codes[last.start:last.end] == "user19999@corp.example"
