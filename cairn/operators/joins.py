@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup table may have to be broadcast to every task.
+# The most rows, and the most bytes as text, that a lookup table may have to be broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 200_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether a lookup table has few enough rows and bytes for every task to hold it, by one cheap scan."""
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size.cast("bigint")), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only after checking that it is small.
 
-    Counting a lookup table is one cheap scan. Beyond the bound the table is
-    left to a shuffle join, where adaptive execution still splits skewed keys.
+    A larger table is left to a shuffle join, where adaptive execution still splits skewed keys.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:

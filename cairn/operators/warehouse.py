@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, skew_join
+from cairn.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, is_small, skew_join
 
 
 def scan_columns(table: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -39,7 +39,7 @@ def denormalize_sales(sales: DataFrame, products: DataFrame, max_broadcast_rows:
     one is joined with the best-selling products salted over several tasks.
     """
     product_categories = products.select("product_id", "category_id")
-    if product_categories.count() <= max_broadcast_rows:
+    if is_small(product_categories, max_broadcast_rows):
         joined = sales.join(F.broadcast(product_categories), "product_id", "left")
         return joined.select(*sales.columns, "category_id")
     joined = skew_join(sales, product_categories, "product_id", how="left", salt_from="sale_id")

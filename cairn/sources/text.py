@@ -21,12 +21,11 @@ def write_keyed_text(df: DataFrame, key: str, values: list[str], path: str, *,
     """Write ``key<TAB>v1 v2`` lines in ascending key order across the whole output.
 
     The global sort range-partitions by key, so part files are in key order and
-    every task sorts only its own range. ``single_file`` merges the sorted
-    ranges into one file, in order, for small results.
+    every task sorts only its own range. ``single_file`` sorts all lines in one
+    task and writes one file, for small results.
     """
-    lines = df.select(F.col(key), keyed_text_line(key, values).alias("value")).orderBy(key)
-    if single_file:
-        lines = lines.coalesce(1)
+    lines = df.select(F.col(key), keyed_text_line(key, values).alias("value"))
+    lines = lines.repartition(1).sortWithinPartitions(key) if single_file else lines.orderBy(key)
     lines.select("value").write.mode(mode).text(path)
     return path
 
