@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import sales as ops
-from cairn.session import read_lines, read_table, scratch_path
+from cairn.session import read_lines, scratch_path
 from cairn.sources import logs, text
 
 # Default year of the yearly revenue report.

@@ -2,7 +2,6 @@ import datetime
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cairn.operators import coordination, listening
 from cairn.plans import streams as plans
