@@ -18,7 +18,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from cairn.operators import listening, sales, search
+from cairn.operators import listening, sales, search, till_warehouse
 from cairn.operators.generate import replicate_table
 from cairn.session import build_session
 from cairn.sources import logs, text
@@ -122,6 +122,21 @@ def sales_per_category(spark, args):
         print(f"{row.category_name}\t{row.n_sales}")
 
 
+def load_sales_warehouse(spark, args):
+    """Add till logs to the warehouse at the output path, which the first load creates."""
+    log.info("loaded %s", till_warehouse.load_lines(text.read_log_lines(spark, args.input), args.output))
+
+
+def stream_hashtag_bursts(spark, args):
+    """Store an alert for every minute in which a hashtag appears far more often than in the half hour before."""
+    from cairn.streaming import bursts
+    from cairn.streaming.replay import stream_folder
+
+    posts = stream_folder(spark, args.input, "post_id bigint, ts timestamp, received_at timestamp, text string")
+    bursts.run_alerts(bursts.minute_counts(posts), args.output, f"{args.output}/checkpoint",
+                      available_now=not args.follow).awaitTermination()
+
+
 def stream_top_hashtags(spark, args):
     """Follow the ten most frequent hashtags of a folder of arriving post files, printing each closed window."""
     from cairn.streaming import hashtags
@@ -182,6 +197,8 @@ JOBS = {
     "replicate_table": replicate,
     "write_sequence_file": sequence_file,
     "sales_per_category": sales_per_category,
+    "load_sales_warehouse": load_sales_warehouse,
+    "stream_hashtag_bursts": stream_hashtag_bursts,
     "stream_top_hashtags": stream_top_hashtags,
     "stream_circle_ratio": stream_circle_ratio,
     "stream_running_circle_ratio": stream_running_circle_ratio,

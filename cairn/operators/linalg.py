@@ -69,6 +69,13 @@ def accepted_matrices(parsed: DataFrame) -> DataFrame:
     return parsed.join(rejected, "matrix_id", "left_anti").select("matrix_id", "i", "vec")
 
 
+def unusable_matrices(parsed: DataFrame) -> DataFrame:
+    """Ids of the matrices in the result of ``parse_matrix_lines`` that hold other tokens or rows of differing length."""
+    size = F.size("vec")
+    return parsed.groupBy("matrix_id").agg(F.every("ok").alias("ok"), F.min(size).alias("least"), F.max(size).alias("most")).where(
+        "not ok or least <> most").select("matrix_id")
+
+
 def rejected_matrices(lines: DataFrame) -> DataFrame:
     """Ids of matrices rejected by ``read_matrices``, to report."""
     return parse_matrix_lines(lines).where(~F.col("ok")).select("matrix_id").distinct()

@@ -11,7 +11,7 @@ per task before any shuffle, and the joins that follow see one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, is_small, skew_join
@@ -98,14 +98,19 @@ def compare_counts(**variants: DataFrame) -> DataFrame:
                          *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
+def sale_day() -> Column:
+    """The sale_date text as a date; null unless it is exactly yyyy-MM-dd and names a real day."""
+    written = F.when(F.col("sale_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("sale_date"))
+    return F.try_to_timestamp(written, F.lit("yyyy-MM-dd")).cast("date")
+
+
 def client_profiles(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Per client: sales, distinct products, cents spent, favourite category name, first and last sale date.
 
     Sales are counted per client and product before anything is joined, and a client's categories are counted
     under their names. Ties for the favourite go to the smallest name; sales without a client are left out.
     """
-    written = F.when(F.col("sale_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("sale_date"))
-    day = F.try_to_timestamp(written, F.lit("yyyy-MM-dd")).cast("date")
+    day = sale_day()
     bought = sales.where("client_id is not null").groupBy("client_id", "product_id").agg(
         F.count(F.lit(1)).alias("n"), F.min(day).alias("first"), F.max(day).alias("last"))
     priced = (bought.join(products.select("product_id", "price", "category_id"), "product_id", "left")
@@ -119,3 +124,20 @@ def client_profiles(sales: DataFrame, products: DataFrame, categories: DataFrame
         F.sum("n").alias("n_sales"), F.sum("products").alias("n_products"), F.sum("spent").cast("bigint").alias("spent"),
         F.min(liked)["category_name"].alias("favourite_category"),
         F.min("first").alias("first_sale"), F.max("last").alias("last_sale"))
+
+
+def client_retention(sales: DataFrame) -> DataFrame:
+    """Per month in which clients first bought and number of months since: how many of them bought again then.
+
+    Sales without a client or a real date count for nothing. A client's many sales shrink to their distinct months
+    before they are shuffled.
+    """
+    months = sales.select("client_id", F.trunc(sale_day(), "month").alias("month")).where(
+        "client_id is not null and month is not null")
+    active = months.groupBy("client_id").agg(F.collect_set("month").alias("months")).select(
+        F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    counts = active.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("n_active"))
+    won = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("n_clients", won).select(
+        "cohort_month", "months_since", "n_clients", "n_active", (F.col("n_active") / F.col("n_clients")).alias("retention"))

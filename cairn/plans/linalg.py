@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import linalg as ops
+from cairn.operators import regression
 from cairn.session import read_table, scratch_path, spread
 from cairn.sources.text import read_text_numbered
 
@@ -30,13 +31,15 @@ def stored_rows(spark: SparkSession, data_dir: str, table: str = "matrix_lines")
     return ops.accepted_matrices(spark.read.parquet(path))
 
 
-def report_pairs(pairs: DataFrame, problem: str) -> None:
-    """Store the pairs that a job leaves out in a table of their own and log how many there are and where."""
-    spark, path = pairs.sparkSession, scratch_path(pairs.sparkSession, "rejected-pairs")
+def report_pairs(pairs: DataFrame, problem: str, what: str = "pairs") -> DataFrame:
+    """Store the pairs (or matrices) that a job leaves out in a table of their own and log how many there are and where."""
+    spark, path = pairs.sparkSession, scratch_path(pairs.sparkSession, f"rejected-{what}")
     pairs.write.parquet(path)
-    found = spark.read.parquet(path).count()
+    stored = spark.read.parquet(path)
+    found = stored.count()
     if found:
-        log.error("%d pairs %s; they are listed in %s", found, problem, path)
+        log.error("%d %s %s; they are listed in %s", found, what, problem, path)
+    return stored
 
 
 def _wanted_pairs(lines: DataFrame, left: str, right: str) -> DataFrame:
@@ -120,6 +123,15 @@ def least_squares_solve(spark: SparkSession, data_dir: str) -> DataFrame:
     return solved
 
 
+def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten principal components of every matrix; matrices that are not rectangular tables of integers are reported."""
+    path = scratch_path(spark, "matrix-rows")
+    ops.parse_matrix_lines(spread(read_table(spark, data_dir, "matrix_lines"))).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    unusable = report_pairs(ops.unusable_matrices(parsed), "are not rectangular tables of integers", "matrices")
+    return regression.principal_components(parsed.join(unusable, "matrix_id", "left_anti").select("matrix_id", "i", "vec"))
+
+
 def matrix_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matrix written to its own text folder, then read back with line numbers."""
     target = ops.write_text(matrix_rows(spark, data_dir), scratch_path(spark, "matrix-text"))

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators import demand, till_warehouse
 from cairn.operators import sales as ops
 from cairn.session import read_lines, scratch_path
 from cairn.sources import logs, text
 
+log = logging.getLogger(__name__)
+
 # Default year of the yearly revenue report.
 DEFAULT_YEAR = 2019
 
@@ -50,6 +55,27 @@ def store_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.store_months(sales(spark, data_dir))
 
 
+def forecast_demand(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Sales of each product expected in every month of ``year``, from earlier years alone.
+
+    The error on the sales that the log has for that year is logged next to the error of repeating the year before.
+    """
+    path = scratch_path(spark, "monthly-demand")
+    demand.monthly_demand(sales(spark, data_dir)).write.parquet(path)
+    known = spark.read.parquet(path)
+    forecasts = demand.forecast_year(known, year)
+    log.info("sum of absolute errors in %d: %.0f, repeating the year before: %.0f", year, *demand.forecast_errors(forecasts, known))
+    return forecasts
+
+
+def load_sales_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product table of a warehouse that first took half of the log's files and then the whole log."""
+    root, lines = scratch_path(spark, "sales-warehouse"), read_lines(spark, data_dir, "purchase_lines")
+    till_warehouse.load_lines(lines.where(F.crc32("file_name") % 2 == 0), root)
+    till_warehouse.load_lines(lines, root)
+    return till_warehouse.read_dimension(spark, root, "products")
+
+
 SALES_CTE = r"""
 WITH cleaned AS (
   SELECT file_name, line_no, string_split(regexp_replace(line, '[ \t\r]+$', ''), ' ') AS f FROM purchase_lines
@@ -106,3 +132,13 @@ SELECT m.store, m.month_start, m.n_sales, m.revenue, m.revenue / nullif(CAST(c.t
 FROM months m JOIN chain c USING (month_start) JOIN best b ON b.store = m.store AND b.month_start = m.month_start AND b.r = 1
 LEFT JOIN months p ON p.store = m.store AND p.month_start = m.month_start - INTERVAL 1 MONTH
 """
+
+WAREHOUSE_PRODUCTS_SQL = SALES_CTE + """
+, once AS (SELECT DISTINCT * FROM sales),
+per_category AS (SELECT product, category, count(*) AS n FROM once GROUP BY 1, 2),
+best AS (SELECT product, category, n FROM per_category QUALIFY row_number() OVER (PARTITION BY product ORDER BY n DESC, category) = 1),
+latest AS (SELECT product, price FROM once QUALIFY row_number() OVER (PARTITION BY product ORDER BY ts DESC, price DESC) = 1),
+totals AS (SELECT product, count(*) AS n_sales FROM once GROUP BY 1)
+SELECT product, category, price, n_sales, n_sales - n AS n_other
+FROM totals JOIN best USING (product) JOIN latest USING (product)
+"""

@@ -7,6 +7,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cairn.operators import baskets
 from cairn.operators import warehouse as ops
 from cairn.session import read_table, scratch_path
 from cairn.sources.text import materialize_if_absent
@@ -79,6 +80,16 @@ def client_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.client_profiles(*_tables(spark, data_dir))
 
 
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the clients won in each month bought again in the months after."""
+    return ops.client_retention(read_table(spark, data_dir, "sale_facts"))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules 'who has these products also buys that one' from all sets of products that enough clients hold."""
+    return baskets.purchase_rules(*baskets.frequent_sets(read_table(spark, data_dir, "sale_facts")))
+
+
 CLIENT_PROFILES_SQL = """
 WITH bought AS (
   SELECT s.client_id, s.product_id, p.price, c.category_name,
@@ -97,6 +108,17 @@ SELECT client_id, n_sales, n_products, spent, category_name AS favourite_categor
 FROM totals LEFT JOIN (SELECT * FROM liked WHERE r = 1) USING (client_id)
 """
 
+CLIENT_RETENTION_SQL = """
+WITH months AS (
+  SELECT DISTINCT client_id, date_trunc('month', TRY_CAST(sale_date AS DATE))::DATE AS month FROM sale_facts
+  WHERE client_id IS NOT NULL AND regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(sale_date AS DATE) IS NOT NULL
+), cohorts AS (SELECT client_id, min(month) AS cohort_month FROM months GROUP BY client_id),
+sizes AS (SELECT cohort_month, count(*) AS n_clients FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, n_clients,
+       count(*) AS n_active, count(*) / n_clients AS retention
+FROM months JOIN cohorts USING (client_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, n_clients
+"""
+
 SCAN_COLUMNS_SQL = """
 SELECT sale_id, product_id, sale_date FROM sale_facts WHERE product_id IS NOT NULL OR sale_date IS NOT NULL
 """

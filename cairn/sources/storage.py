@@ -51,7 +51,12 @@ def complete_version(spark: SparkSession, version: str) -> None:
     fs.create(hpath, False).close()
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest complete version under ``root``; those that a failed run left behind are passed over."""
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """All complete versions under ``root``, oldest first; those that a failed run left behind are passed over."""
     versions = [f"{root.rstrip('/')}/{name}" for name in list_names(spark, root) if name.startswith("version=")]
-    return next((v for v in reversed(versions) if path_exists(spark, f"{v}/{_COMPLETE}")), None)
+    return [v for v in versions if path_exists(spark, f"{v}/{_COMPLETE}")]
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest complete version under ``root``."""
+    return next(reversed(complete_versions(spark, root)), None)

@@ -110,3 +110,13 @@ def test_streams_from_the_command_line(spark, tmp_path, capsys):
         spark.createDataFrame([("f", n, "u t 1 0 3")], "file_name string, line_no bigint, line string").write.mode("append").parquet(listens)
         cli.main(["stream_counters", listens, str(tmp_path / "counters")])
     assert [tuple(r) for r in state_tables.latest_counters(spark, str(tmp_path / "counters" / "table")).collect()] == [("u", "t", 2, 0, 6)]
+
+
+def test_till_logs_load_into_one_warehouse(spark, tmp_path):
+    from cairn.operators.till_warehouse import read_dimension
+
+    for name, line in (("a", "01_02_2021_10_00 s1 5 pen art"), ("b", "01_02_2021_11_00 s1 6 pen art")):
+        (tmp_path / "logs").mkdir(exist_ok=True)
+        (tmp_path / "logs" / name).write_text(line + "\n")
+        cli.main(["load_sales_warehouse", str(tmp_path / "logs"), str(tmp_path / "warehouse")])
+    assert [tuple(r) for r in read_dimension(spark, str(tmp_path / "warehouse"), "products").collect()] == [("pen", "art", 6, 2, 0)]

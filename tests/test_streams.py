@@ -6,7 +6,7 @@ import pytest
 from cairn.operators import coordination, listening
 from cairn.plans import streams as plans
 from cairn.sources import logs
-from cairn.streaming import hashtags, points, state_tables
+from cairn.streaming import bursts, hashtags, points, state_tables
 from cairn.streaming.replay import append_file, split_in_order, stream_folder
 from cairn.streaming.sinks import BatchFolders
 from tests.oracle import assert_same_rows
@@ -49,6 +49,29 @@ def _forget_commit(checkpoint, batch_id=None):
         os.remove(crc)
 
 
+def test_bursts_are_raised_once_across_batches_and_a_crash(spark, tmp_path):
+    # made-up posts: #tea once a minute, then five times in minute 40 and, beyond the half hour before it, in minute 75
+    posts = [(m, m, "#tea") for m in range(41)] + [(100 + k, 40, "#tea #x") for k in range(4)]
+    posts += [(200 + k, 75, "#tea #tea") for k in range(2)] + [(200, 75, "#tea #tea"), (300, 90, "-"), (301, 95, "-")]
+    posts += [(k, 5, "#early #early #early #early") for k in (400, 401)]
+    folder, root, ck = (str(tmp_path / name) for name in ("posts", "bursts", "ck"))
+    rows = sorted((_at(60 * m + 5), _at(60 * m + 6), pid, text) for pid, m, text in posts)
+    schema = "ts timestamp, received_at timestamp, post_id bigint, text string"
+    for first in range(0, len(rows), 12):
+        append_file(spark.createDataFrame(rows[first:first + 12], schema), folder)
+
+    def run():
+        stream = stream_folder(spark, folder, spark.read.parquet(folder).schema, max_files_per_trigger=1)
+        bursts.run_alerts(bursts.minute_counts(stream), root, ck).awaitTermination()
+
+    run()
+    _forget_commit(ck)
+    run()
+    found = bursts.read_alerts(spark, root).unionByName(bursts.alerts_of_open_minutes(spark.read.parquet(folder), root))
+    got = sorted((int(r.minute_start.timestamp()) // 60, r.tag, r.n) for r in found.collect())
+    assert got == [(40, "#x", 4), (75, "#tea", 4)]
+
+
 def _stage(spark, df, order_col, folder, chunks):
     for part in split_in_order(df, order_col, chunks):
         append_file(part, folder)
@@ -123,6 +146,7 @@ def test_running_ratio_keeps_totals_across_batches(spark, tmp_path):
     (plans.top_hashtags_sliding, plans.TOP_HASHTAGS_SLIDING_SQL),
     (plans.hashtag_window_counts, plans.HASHTAG_WINDOW_COUNTS_SQL),
     (plans.top_hashtags_by_arrival, plans.TOP_HASHTAGS_BY_ARRIVAL_SQL),
+    (plans.hashtag_bursts, plans.HASHTAG_BURSTS_SQL),
     (plans.circle_ratio_tumbling, plans.CIRCLE_RATIO_TUMBLING_SQL),
     (plans.circle_ratio_running, plans.CIRCLE_RATIO_RUNNING_SQL),
 ])
