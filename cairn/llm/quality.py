@@ -145,10 +145,13 @@ def importance(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
     return documents.mapInArrow(weigh, f"{schema}, log_weight double")
 
 
-def _gumbel(*columns: str):
-    """Standard Gumbel noise that depends on the row alone, so a task run again draws the same."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(*columns), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    return -F.log(-F.log(uniform))
+def noisy_weight(temperature: float):
+    """The log weight of a row (doc_id, text, log_weight) plus ``temperature`` times standard Gumbel noise.
+
+    The noise depends on the row alone, so a task run again draws the same.
+    """
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    return F.col("log_weight") - temperature * F.log(-F.log(uniform))
 
 
 def kth_largest(values: DataFrame, k: int, cells: int = 1024) -> float:
@@ -171,7 +174,7 @@ def kth_largest(values: DataFrame, k: int, cells: int = 1024) -> float:
     return low
 
 
-def resample(documents: DataFrame, labels: DataFrame, min_log_weight: float | None = None, temperature: float = 0.1,
+def resample(documents: DataFrame, labels: DataFrame, min_log_weight: float | None = None, temperature: float = 0.3,
              examples: int = EXAMPLES) -> DataFrame:
     """Sample the rows of ``documents`` (doc_id, text, ...) that look like those ``labels`` accept.
 
@@ -179,7 +182,7 @@ def resample(documents: DataFrame, labels: DataFrame, min_log_weight: float | No
     largest noisy weights are taken (rows tied with the last one as well). How far a rejected text falls depends on
     the number of labels, so without a given ``min_log_weight`` labels held out from training set it (see
     ``best_cut``), and the shares of toxic, poor and clean documents below it are logged. Labels of one kind
-    only set no cut, and all rows are kept. A ``temperature`` of 1 samples in proportion to the weights, towards 0
+    only set no cut, and all rows are kept. Rows are weighed once and stored with their weights. A ``temperature`` of 1 samples in proportion to the weights, towards 0
     it takes the best. At most ``examples`` labelled documents train the target model; all documents train the raw
     one. Returns the columns of ``documents`` with log_weight and noisy_weight (replacing columns of these names).
     Empty and null texts weigh 0 and so are kept; without any accepted label nothing is known against a text and
@@ -190,16 +193,18 @@ def resample(documents: DataFrame, labels: DataFrame, min_log_weight: float | No
     if not len(chosen):
         return documents.withColumns({"log_weight": F.lit(0.0), "noisy_weight": F.lit(0.0)})
     weighted = importance(documents.drop("noisy_weight"), log_ratios(documents, chosen))
-    weighted = weighted.withColumn("noisy_weight", F.col("log_weight") + temperature * _gumbel("doc_id", "text"))
-    weighted.select("doc_id", "log_weight", "noisy_weight").write.parquet(path)
-    weights = spark.read.parquet(path)
+    weighted.withColumn("noisy_weight", noisy_weight(temperature)).write.parquet(path)
+    weighted = spark.read.parquet(path)
     if min_log_weight is None:
-        cut = best_cut(weights, held_out)
+        cut = best_cut(weighted, held_out)
         if cut is None:
             return weighted
         min_log_weight, below = cut
         log.info("documents below the cut of %.2f: %s", min_log_weight, ", ".join(f"{k} {v:.1%}" for k, v in sorted(below.items())))
-    k = weights.where(F.col("log_weight") >= min_log_weight).count()
+    accepted = F.col("log_weight") >= min_log_weight
+    k = weighted.where(accepted).count()
     if not k:
         return weighted.where(F.lit(False))
-    return weighted.where(F.col("noisy_weight") >= kth_largest(weights.select("noisy_weight"), k))
+    sampled = F.col("noisy_weight") >= kth_largest(weighted.select("noisy_weight"), k)
+    log.info("%d rows sampled, %d of them below the cut", k, weighted.where(sampled & ~accepted).count())
+    return weighted.where(sampled)

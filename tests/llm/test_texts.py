@@ -178,6 +178,16 @@ def test_held_out_labels_set_the_cut_where_few_examples_make_weak_weights(spark)
     assert quality.best_cut(weights, kinds.where("kind = 'clean'")) is None
 
 
+def test_documents_are_drawn_in_proportion_to_their_weights(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("id as doc_id", "'same' as text", "ln(1 + id % 3) as log_weight")
+    rows.withColumn("noisy_weight", quality.noisy_weight(1.0)).write.parquet(str(tmp_path / "drawn"))
+    drawn = spark.read.parquet(str(tmp_path / "drawn"))
+    least = quality.kth_largest(drawn.select("noisy_weight"), 3000)
+    counts = Counter(r.doc_id % 3 for r in drawn.where(F.col("noisy_weight") >= least).collect())
+    assert sum(counts.values()) == 3000
+    assert all(abs(counts[i] - 500 * (i + 1)) < 120 for i in range(3))  # weights 1, 2 and 3
+
+
 @pytest.mark.parametrize("k", [1, 2, 5, 400])
 def test_kth_largest(spark, k):
     values = [round(random.random(), 2) for _ in range(400)]
