@@ -174,7 +174,7 @@ def kth_largest(values: DataFrame, k: int, cells: int = 1024) -> float:
     return low
 
 
-def resample(documents: DataFrame, labels: DataFrame, min_log_weight: float | None = None, temperature: float = 0.3,
+def resample(documents: DataFrame, labels: DataFrame, min_log_weight: float | None = None, temperature: float = 0.1,
              examples: int = EXAMPLES) -> DataFrame:
     """Sample the rows of ``documents`` (doc_id, text, ...) that look like those ``labels`` accept.
 
@@ -182,8 +182,9 @@ def resample(documents: DataFrame, labels: DataFrame, min_log_weight: float | No
     largest noisy weights are taken (rows tied with the last one as well). How far a rejected text falls depends on
     the number of labels, so without a given ``min_log_weight`` labels held out from training set it (see
     ``best_cut``), and the shares of toxic, poor and clean documents below it are logged. Labels of one kind
-    only set no cut, and all rows are kept. Rows are weighed once and stored with their weights. A ``temperature`` of 1 samples in proportion to the weights, towards 0
-    it takes the best. At most ``examples`` labelled documents train the target model; all documents train the raw
+    only set no cut, and all rows are kept. Rows are weighed once and stored with their weights. A ``temperature`` of 1
+    samples in proportion to the weights, towards 0 it takes the best; how many rows below the cut were sampled is
+    logged. At most ``examples`` labelled documents train the target model; all documents train the raw
     one. Returns the columns of ``documents`` with log_weight and noisy_weight (replacing columns of these names).
     Empty and null texts weigh 0 and so are kept; without any accepted label nothing is known against a text and
     all rows are kept.
