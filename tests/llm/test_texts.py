@@ -67,6 +67,13 @@ def test_overlap_groups_match_brute_force(spark):
     assert kept == Counter({*label.values()})
 
 
+def test_only_texts_to_compare_leave_their_task(spark):
+    rows = frame(spark, [(i, prose(i, 20)) for i in range(300)] + [(None, "no id"), (5, None)])
+    wanted = rows.where("doc_id % 100 = 7 or doc_id is null or text is null").select("doc_id", F.xxhash64("text").alias("text_hash"))
+    found = [r.doc_id for r in rows.where(overlap._may_be_among(wanted)).collect()]
+    assert Counter(found) == Counter([7, 107, 207, None, 5])
+
+
 def test_fullest_combinations_and_gapless_sequences(spark):
     assert packing.fullest_combination({5: 2, 3: 3, 2: 1}, 11) == {5: 1, 3: 2}
     random.seed(5)
