@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +134,14 @@ def test_file_names_that_look_alike_as_numbers_count_once_each(spark, tmp_path):
 def test_listeners_and_scores(small_listens):
     assert dict(ops.track_listeners(small_listens).collect()) == {"t10": 1, "t2": 1, "t1": 1, "t3": 0}
     assert dict(ops.track_scores(small_listens).collect()) == {"t10": 2, "t2": 2, "t1": -6, "t3": -4}
+
+
+def test_lines_are_dealt_by_pair_before_they_are_summed(spark):
+    rows = [("f", f"u{i % 7}", f"t{i % 3}", 1, 0, 0) for i in range(50)]
+    listens = spark.createDataFrame(
+        rows, "file_name string, user_id string, track_id string, local_plays long, radio_plays long, skips long")
+    merged = ops.merge_listens(ops.gathered(listens, *ops.KEYS))
+    for result in (merged, ops.track_listeners(listens), ops.hit_parade_top_k(listens)):
+        plan = result._jdf.queryExecution().sparkPlan().toString()
+        assert plan.rindex("Aggregate") < plan.index("REPARTITION_BY_NUM")
+    assert {(r.user_id, r.track_id): r.local_plays for r in merged.collect()} == Counter(r[1:3] for r in rows)
