@@ -74,6 +74,18 @@ def test_only_texts_to_compare_leave_their_task(spark):
     assert Counter(found) == Counter([7, 107, 207, None, 5])
 
 
+def test_documents_without_partner_stay_where_they_are_when_others_are_dropped(spark):
+    rows = [(i, prose(i, 20)) for i in range(60)] + [(100 + i, prose(i, 20)) for i in range(5)]
+    documents = frame(spark, rows).repartition(3, "doc_id")
+    places = lambda df: {r.doc_id: r.p for r in df.select("doc_id", F.spark_partition_id().alias("p")).collect()}
+    before, threshold = places(documents), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        assert places(overlap.drop_overlapping(documents)) == {i: before[i] for i in range(60)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_fullest_combinations_and_gapless_sequences(spark):
     assert packing.fullest_combination({5: 2, 3: 3, 2: 1}, 11) == {5: 1, 3: 2}
     random.seed(5)
