@@ -4,6 +4,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -44,6 +45,26 @@ def test_shared_lines(spark):
     assert lines.drop_shared_lines(frame(spark, rows).where("false"), filter_bits=1 << 12).count() == 0
 
 
+def test_tasks_that_look_for_shared_lines_need_little_memory(spark, monkeypatch):
+    merged_array, sizes, peaks = lines.merged_array, [], []
+
+    def measured(df, fill, merge):
+        count = lambda batches: (pa.RecordBatch.from_pydict({"n": pa.array([b.nbytes], pa.int64())}) for b in batches)
+        sizes.extend(r.n for r in df.mapInArrow(count, "n long").collect())
+        tracemalloc.start()
+        fill(iter(df.limit(500).toArrow().to_batches()))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        return merged_array(df, fill, merge)
+
+    monkeypatch.setattr(lines, "merged_array", measured)
+    rows = spark.range(0, 4000, 1, 1).selectExpr("id as doc_id", "concat(repeat('shared line\n', 300), 'own ', id) as text")
+    kept = lines.drop_shared_lines(rows)
+    assert {(r.text == f"own {r.doc_id}", r.n_dropped) for r in kept.collect()} == {(True, 300)}
+    assert sum(sizes) > 14e6 and max(sizes) < 5e6
+    assert max(peaks) < 64e6
+
+
 def test_overlap_groups_match_brute_force(spark):
     rows = [(i, prose(i, 60)) for i in range(30)]
     base = prose(99, 120).split()
