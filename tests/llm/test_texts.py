@@ -65,6 +65,20 @@ def test_tasks_that_look_for_shared_lines_need_little_memory(spark, monkeypatch)
     assert max(peaks) < 64e6
 
 
+def test_texts_whose_sequences_are_compared_reach_python_in_small_batches(spark, monkeypatch):
+    merged_array, sizes = overlap.merged_array, []
+
+    def measured(df, fill, merge):
+        count = lambda batches: (pa.RecordBatch.from_pydict({"n": pa.array([b.nbytes], pa.int64())}) for b in batches)
+        sizes.extend(r.n for r in df.mapInArrow(count, "n long").collect())
+        return merged_array(df, fill, merge)
+
+    monkeypatch.setattr(overlap, "merged_array", measured)
+    rows = spark.range(0, 3000, 1, 1).selectExpr("id as doc_id", "repeat(concat('word', id % 1500, ' '), 300) as text")
+    assert overlap.drop_overlapping(rows).count() == 1500
+    assert sum(sizes) > 6e6 and max(sizes) < 2e6
+
+
 def test_overlap_groups_match_brute_force(spark):
     rows = [(i, prose(i, 60)) for i in range(30)]
     base = prose(99, 120).split()

@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from cairn.session import spread
+from cairn.session import small_batches, spread
 
 
 def test_spread_reaches_every_core_and_leaves_split_inputs_alone(spark):
@@ -18,3 +19,19 @@ def test_spread_keeps_copies_of_a_row_together(spark):
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string").coalesce(1)
     placed = spread(df).select("line_no", F.spark_partition_id().alias("p")).collect()
     assert len({r.p for r in placed if r.line_no == 1}) == 1
+
+
+def test_small_batches_hold_for_reading_and_end_with_their_context(spark, tmp_path):
+    path = str(tmp_path / "texts")
+    spark.range(0, 5000, 1, 1).selectExpr("id", "repeat('text ', 100) as text").write.parquet(path)
+
+    def batches_read():
+        plan = spark.read.parquet(path)._jdf.queryExecution().executedPlan()
+        assert plan.execute().count() == 5000
+        return plan.child().metrics().apply("numInputBatches").value()
+
+    usual = batches_read()
+    with pytest.raises(ValueError), small_batches(spark):
+        assert batches_read() >= 5000 / 512 > usual
+        raise ValueError
+    assert batches_read() == usual
