@@ -58,6 +58,26 @@ def test_related_keywords_rank_by_shared_queries(spark):
         ("a", 1, "b", 2, 2 / 3), ("b", 1, "a", 2, 2 / 3), ("c", 1, "a", 1, 0.5)]
 
 
+def test_related_keywords_pass_over_missing_keywords_and_count_repeated_queries(spark):
+    queries = spark.createDataFrame([(["a", None, "b"],), (["a", None, "b"],), ([None],), (None,), (["a"],)], "keywords array<string>")
+    assert _rows(search_ops.related_keywords(queries)) == [("a", 1, "b", 2, 2 / 3), ("b", 1, "a", 2, 2 / 3)]
+    assert search_ops.related_keywords(queries.limit(0)).count() == 0
+
+
+def test_related_keywords_shuffle_pairs_for_the_ranking_only(spark):
+    words = [f"word{i}" for i in range(300)]
+    queries = spark.createDataFrame([(words,), (words[:9],)], "keywords array<string>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")  # more than the keywords take, less than their pairs
+    try:
+        related = search_ops.related_keywords(queries)
+        plan = related._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+        assert related.count() == 3000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("query,sql", [
     (catalogue.price_history, catalogue.PRICE_HISTORY_SQL),
     (warehouse.client_profiles, warehouse.CLIENT_PROFILES_SQL),
